@@ -40,18 +40,21 @@ def present(v: Column, key: str) -> Column:
     return field(v, key).isNotNull()
 
 
+_KINDS = {
+    "VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "TINYINT": "number", "SMALLINT": "number",
+    "INT": "number", "BIGINT": "number", "FLOAT": "number", "DOUBLE": "number", "DECIMAL": "number",
+    "OBJECT": "object", "ARRAY": "array",
+}
+
+
 def kind(fv: Column) -> Column:
-    """JSON kind of a field VARIANT: string, number, boolean, null, object, array; NULL if absent."""
-    s = F.schema_of_variant(fv)
-    return (
-        F.when(fv.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", "null")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"), "number")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-    )
+    """JSON kind of a field VARIANT: string, number, boolean, null, object, array; NULL if absent.
+
+    The variant's type name is computed once and looked up in a constant map,
+    which keeps the generated code small when many fields are read.
+    """
+    lookup = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    return F.try_element_at(lookup, F.regexp_extract(F.schema_of_variant(fv), r"^[A-Z]+", 0))
 
 
 def is_null_value(fv: Column) -> Column:
