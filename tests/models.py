@@ -238,3 +238,69 @@ def reconcile_sequential(loc, secret: bytes):
             outcome = "unmapped"
         out[seq] = (outcome, oid, order["status"], order["payment_status"])
     return out, stock
+
+
+def cart_states_before(loc, requests):
+    """For each (seq, user) request, the user's cart from commands with smaller seq."""
+    log = table(loc, "cart_commands").drop_duplicates("seq").sort_values("seq")
+    ids = set(int(i) for i in table(loc, "products")["id"].dropna())
+    events = [("cmd", r.seq, r) for r in log.itertuples()] + [("req", seq, user) for seq, user in requests]
+    events.sort(key=lambda e: (e[1], 0 if e[0] == "cmd" else 1))
+    carts: dict = {}
+    seen = {}
+    for kind, seq, row in events:
+        if kind == "req":
+            seen[seq] = {p: q for (u, p), (q, _, _) in carts.items() if u == row}
+            continue
+        key = (row.user_id, none(row.product_id))
+        q = none(row.quantity)
+        q = int(q) if q is not None else None
+        if row.op == "add":
+            if key[1] is not None and q is not None and q > 0 and int(key[1]) in ids:
+                if key in carts:
+                    carts[key][0] += q
+                else:
+                    carts[key] = [q, row.ts, row.seq]
+        elif row.op == "set":
+            if key[1] is not None and q is not None and q >= 0 and key in carts:
+                if q == 0:
+                    del carts[key]
+                else:
+                    carts[key][0] = q
+        elif row.op == "remove":
+            if key[1] is not None:
+                carts.pop(key, None)
+        elif row.op == "clear":
+            for k in [k for k in carts if k[0] == row.user_id]:
+                del carts[k]
+    return seen
+
+
+def checkouts_sequential(loc):
+    """seq -> (channel, lines, total, reason) for every checkout request."""
+    reqs = table(loc, "order_requests")
+    reqs = reqs[reqs.op == "checkout"]
+    products = {int(r.id): r for r in table(loc, "products").itertuples()}
+    users = set(int(i) for i in table(loc, "shop_users")["id"].dropna())
+    carts = cart_states_before(loc, [(r.seq, r.user_id) for r in reqs.itertuples()])
+    out = {}
+    for r in reqs.itertuples():
+        ch = none(r.channel)
+        channel = "whatsapp" if ch is None else (ch if ch in ("whatsapp", "mercadopago") else None)
+        cart = carts[r.seq]
+        total = sum((products[int(p)].price * q for p, q in cart.items()), Decimal("0"))
+        short = any(q > (int(products[int(p)].stock) if none(products[int(p)].stock) is not None else 0) for p, q in cart.items())
+        if channel is None:
+            reason = "bad_channel"
+        elif not cart:
+            reason = "empty_cart"
+        elif short:
+            reason = "out_of_stock"
+        elif none(r.user_id) is None or int(r.user_id) not in users:
+            reason = "unknown_user"
+        elif total > Decimal("99999999.99"):
+            reason = "total_overflow"
+        else:
+            reason = None
+        out[r.seq] = (channel, len(cart), total if total <= Decimal("99999999.99") else None, reason)
+    return out
