@@ -304,3 +304,62 @@ def checkouts_sequential(loc):
             reason = None
         out[r.seq] = (channel, len(cart), total if total <= Decimal("99999999.99") else None, reason)
     return out
+
+
+def order_actions_sequential(loc, ops=None, with_checkouts=True):
+    """seq -> (outcome, status, payment_status) for staff actions, one at a time."""
+    orders = {}
+    for r in table(loc, "shop_orders").itertuples():
+        orders[int(r.id)] = {"status": none(r.status), "pstatus": none(r.payment_status), "channel": none(r.channel)}
+    pays = table(loc, "payments")
+    has_pay = set(int(o) for o in pays["order_id"].dropna())
+    reqs = table(loc, "order_requests").sort_values("seq")
+    created = {}
+    if with_checkouts:
+        judged = checkouts_sequential(loc)
+        for r in reqs[reqs.op == "checkout"].itertuples():
+            ch, _, _, reason = judged[r.seq]
+            if reason is None:
+                created[r.seq] = (int(r.order_id), ch)
+    out = {}
+    for r in reqs.itertuples():
+        if r.seq in created:
+            oid, ch = created[r.seq]
+            orders[oid] = {"status": "pending_payment", "pstatus": "pending", "channel": ch}
+            has_pay.add(oid)
+            continue
+        if r.op == "checkout" or (ops and r.op not in ops):
+            continue
+        o = orders.get(int(r.order_id))
+        if r.op == "confirm_payment":
+            if o is None:
+                out[r.seq] = ("no_op", None, None)
+                continue
+            o["status"], o["pstatus"] = "paid", "paid"
+            has_pay.add(int(r.order_id))
+            out[r.seq] = ("applied", "paid", "paid")
+            continue
+        if o is None:
+            out[r.seq] = ("not_found", None, None)
+            continue
+        state = (o["status"], o["pstatus"])
+        if r.op == "approve_payment":
+            if o["channel"] != "whatsapp":
+                res = "wrong_channel"
+            elif state != ("pending_payment", "pending"):
+                res = "wrong_state"
+            elif int(r.order_id) not in has_pay:
+                res = "no_payment"
+            else:
+                res = "applied"
+                o["status"], o["pstatus"] = "preparing", "approved"
+        elif r.op == "mark_shipped":
+            res = "applied" if state == ("preparing", "approved") else "wrong_state"
+            if res == "applied":
+                o["status"] = "shipped"
+        else:
+            res = "applied" if state == ("shipped", "approved") else "wrong_state"
+            if res == "applied":
+                o["status"] = "delivered"
+        out[r.seq] = (res, o["status"], o["pstatus"])
+    return out
