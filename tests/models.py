@@ -363,3 +363,191 @@ def order_actions_sequential(loc, ops=None, with_checkouts=True):
                 o["status"] = "delivered"
         out[r.seq] = (res, o["status"], o["pstatus"])
     return out
+
+
+JS_SPACE = "\t\n\x0b\x0c\r                  　﻿"
+PLAIN = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+
+
+def js_trim(s):
+    return s.strip(JS_SPACE) if isinstance(s, str) else None
+
+
+def number(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return Decimal(repr(v)) if isinstance(v, float) else Decimal(v)
+    if isinstance(v, str) and PLAIN.fullmatch(v):
+        return Decimal(v)
+    return None
+
+
+def integer(v):
+    d = number(v)
+    return int(d) if d is not None and d == d.to_integral_value() else None
+
+
+def cents(d):
+    from decimal import ROUND_HALF_UP
+    return None if d is None else Decimal(d).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def local_ts(v):
+    if not isinstance(v, str):
+        return None
+    t = re.sub(r"(Z|[+-][0-9]{2}:?[0-9]{2})$", "", js_trim(v))
+    try:
+        return pd.Timestamp(t).to_pydatetime()
+    except ValueError:
+        return None
+
+
+def discount(p, o):
+    import math
+    return int(math.floor(100.0 * (1.0 - float(p) / float(o)) + 0.5))
+
+
+def catalog_sequential(loc):
+    """Products after creates and updates in seq order: id -> (row dict, origin, changes)."""
+    prods = {}
+    for r in table(loc, "products").itertuples(index=False):
+        row = {k: none(v) if not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") else list(v) for k, v in r._asdict().items()}
+        prods[int(row["id"])] = [row, "stored", 0]
+    cats = set(int(i) for i in table(loc, "categories")["id"])
+    reqs = table(loc, "api_requests").sort_values("seq")
+    outcome = {}
+    for r in reqs.itertuples():
+        if r.route not in ("product_create", "product_update"):
+            continue
+        b = parse_object(none(r.body))
+        if b is None:
+            continue
+        if r.route == "product_create":
+            name, o, p = b.get("name"), number(b.get("original_price")), number(b.get("price"))
+            st, cat = b.get("stock"), b.get("category_id")
+            if not isinstance(name, str) or js_trim(name) == "":
+                outcome[r.seq] = "invalid_name"
+            elif o is None or o == 0 or ("price" in b and b["price"] is not None and p is None):
+                outcome[r.seq] = "invalid_price"
+            elif st is not None and integer(st) is None:
+                outcome[r.seq] = "invalid_stock"
+            elif cat is not None and integer(cat) not in cats:
+                outcome[r.seq] = "unknown_category"
+            elif integer(b.get("id")) in prods:
+                outcome[r.seq] = "duplicate_id"
+            else:
+                outcome[r.seq] = None
+                exp = local_ts(b.get("discount_expiration"))
+                pf, of = (float(p) if p is not None else None), float(o)
+                if pf is None or pf == 0 or pf >= of or (exp is not None and exp < r.ts):
+                    price, disc = cents(Decimal(repr(of))), 0
+                else:
+                    price, disc = cents(Decimal(repr(pf))), discount(pf, of)
+                stock = integer(st) if st is not None else None
+                vis = False if stock == 0 else (True if "visible" not in b else b["visible"])
+                prods[integer(b["id"])] = [{
+                    "id": integer(b["id"]), "name": js_trim(name), "price": price, "original_price": cents(Decimal(repr(of))),
+                    "discount_percentage": disc, "discount_expiration": exp, "stock": stock, "visible": vis,
+                    "updated_at": r.ts, "description": js_trim(b.get("description")), "brand": js_trim(b.get("brand")),
+                    "category_id": integer(cat) if cat is not None else None, "tags": b.get("tags"),
+                }, "created", 1]
+            continue
+        target = none(r.target_id)
+        if target is None or int(target) not in prods:
+            outcome[r.seq] = "unknown_product"
+            continue
+        if any(k in b and b[k] is not None and number(b[k]) is None for k in ("price", "original_price")):
+            outcome[r.seq] = "invalid_price"
+            continue
+        if "stock" in b and b["stock"] is not None and integer(b["stock"]) is None:
+            outcome[r.seq] = "invalid_stock"
+            continue
+        if "category_id" in b and b["category_id"] is not None and integer(b["category_id"]) not in cats:
+            outcome[r.seq] = "unknown_category"
+            continue
+        outcome[r.seq] = None
+        entry = prods[int(target)]
+        cur = entry[0]
+        changed = False
+        for k in ("name", "description", "brand", "price", "original_price", "stock", "category_id", "tags", "visible"):
+            if k not in b:
+                continue
+            v = b[k]
+            if k in ("name", "description", "brand"):
+                v = js_trim(v)
+            elif k in ("price", "original_price"):
+                v = cents(number(v))
+            elif k in ("stock", "category_id"):
+                v = integer(v) if v is not None else None
+            elif k == "visible":
+                v = v if isinstance(v, bool) else None
+            if v != cur.get(k) or (v is None) != (cur.get(k) is None):
+                changed = True
+            cur[k] = v
+        for k in ("image_url", "unit", "dimensions", "senasa", "rendimiento", "weight_grams", "organic"):
+            if k in b:
+                v = b[k] if not isinstance(b[k], bool) or k == "organic" else None
+                if v != cur.get(k):
+                    changed = True
+                cur[k] = v
+        if "price" in b and "original_price" in b:
+            pf = float(number(b["price"])) if number(b["price"]) is not None else None
+            of = float(number(b["original_price"])) if number(b["original_price"]) is not None else None
+            exp = local_ts(b.get("discount_expiration")) if b.get("discount_expiration") is not None else None
+            below = pf is not None and of is not None and pf < of
+            if exp is not None and exp < r.ts:
+                d, clear = 0, True
+            elif below:
+                d, clear = discount(pf, of), False
+            else:
+                d, clear = 0, not ("discount_expiration" in b and b["discount_expiration"] is None)
+            if d != cur.get("discount_percentage"):
+                changed = True
+            cur["discount_percentage"] = d
+            if clear:
+                if cur.get("discount_expiration") is not None:
+                    changed = True
+                cur["discount_expiration"] = None
+        if changed:
+            cur["updated_at"] = r.ts
+            entry[2] += 1
+    return prods, outcome
+
+
+EMAIL = re.compile(r"[^\s@]+@[^\s@]+\.[^\s@]+")
+
+
+def quotes_sequential(loc):
+    """seq -> reason, or the list of matched product ids in line order."""
+    prods = {int(r.id): r for r in table(loc, "products").itertuples() if none(r.visible) is True}
+    out = {}
+    for r in table(loc, "api_requests").itertuples():
+        if r.route != "contact_quote":
+            continue
+        b = parse_object(none(r.body))
+        if b is None:
+            continue
+        email, ids, q = b.get("email"), b.get("productIds"), b.get("quantity")
+        if not isinstance(email, str) or not EMAIL.fullmatch(email):
+            out[r.seq] = "invalid_email"
+            continue
+        if not isinstance(ids, list) or not ids:
+            out[r.seq] = "no_products_selected"
+            continue
+        qi = integer(q)
+        if qi is None or qi < 1:
+            out[r.seq] = "invalid_quantity"
+            continue
+        wanted = set()
+        for x in ids:
+            t = js_text(x)
+            n = positive_int(t) if t is not None else None
+            if n is not None:
+                wanted.add(n)
+        if not wanted:
+            out[r.seq] = "invalid_ids"
+            continue
+        found = sorted((prods[i].name, i) for i in wanted if i in prods)
+        out[r.seq] = [i for _, i in found] if found else "not_found"
+    return out
