@@ -551,3 +551,133 @@ def quotes_sequential(loc):
         found = sorted((prods[i].name, i) for i in wanted if i in prods)
         out[r.seq] = [i for _, i in found] if found else "not_found"
     return out
+
+
+def accounts_sequential(loc, routes, tokens_verify=True):
+    """Account requests one at a time.  Returns (per-seq results, users by id)."""
+    from datetime import timedelta
+
+    users = {}
+    for r in table(loc, "shop_users").itertuples(index=False):
+        users[int(r.id)] = {k: none(v) for k, v in r._asdict().items()}
+    by_email = {u["email"]: i for i, u in users.items() if u["email"] is not None}
+    verified_by_token = set()
+    tokens = []  # dicts: id, user, token, expires, used
+    out = {}
+    new_id = max([i for i in users] + [0])
+    reqs = table(loc, "api_requests").sort_values("seq")
+    for r in reqs.itertuples():
+        if r.route not in routes:
+            continue
+        b = parse_object(none(r.body))
+        if b is None:
+            continue
+        if r.route == "signup":
+            new_id = max(new_id, integer(b.get("id")) or 0)
+    for r in reqs.itertuples():
+        if r.route not in routes:
+            continue
+        b = parse_object(none(r.body))
+        if b is None:
+            continue
+        seq, ts = r.seq, r.ts
+        if r.route == "signup":
+            name, email = b.get("name"), b.get("email")
+            if not isinstance(name, str) or name == "":
+                out[seq] = "invalid_name"
+            elif not isinstance(email, str) or not EMAIL.fullmatch(email):
+                out[seq] = "invalid_email"
+            elif email in by_email:
+                out[seq] = "email_taken"
+            else:
+                uid = integer(b.get("id"))
+                users[uid] = {"id": uid, "name": name, "email": email, "role": "customer", "status": "pending",
+                              "verificado": False, "google_id": None, "avatar_url": None, "updated_at": None}
+                by_email[email] = uid
+                tokens.append({"id": integer(b.get("token_id")), "user": uid, "token": b.get("token"),
+                               "expires": ts + timedelta(hours=24), "used": False})
+                out[seq] = None
+        elif r.route == "resend_verification":
+            uid = by_email.get(b.get("email"))
+            verified = uid is not None and (users[uid]["verificado"] is True) and (tokens_verify or uid not in verified_by_token or users[uid].get("_other"))
+            if uid is None:
+                out[seq] = "unknown_email"
+            elif verified:
+                out[seq] = "already_verified"
+            else:
+                tokens.append({"id": integer(b.get("id")), "user": uid, "token": b.get("token"),
+                               "expires": ts + timedelta(hours=24), "used": False})
+                out[seq] = None
+        elif r.route == "verify_email":
+            t = b.get("token")
+            match = [k for k in tokens if isinstance(t, str) and k["token"] == t]
+            if not match:
+                out[seq] = ("invalid_token", None)
+                continue
+            k = match[-1]
+            if k["used"]:
+                out[seq] = ("already_used", k["id"])
+            elif ts > k["expires"]:
+                out[seq] = ("expired", k["id"])
+            else:
+                k["used"] = True
+                u = users[k["user"]]
+                if not u["verificado"]:
+                    verified_by_token.add(k["user"])
+                u["verificado"], u["status"] = True, "active"
+                out[seq] = (None, k["id"])
+        elif r.route == "update_profile":
+            present = [f for f in ("name", "phone", "document_number", "address", "city", "postal_code", "country") if f in b]
+            uid = none(r.user_id)
+            limits = {"document_number": 20, "address": 60, "city": 45, "postal_code": 12, "country": 45}
+            if not present:
+                out[seq] = "no_fields"
+            elif uid is None or int(uid) not in users:
+                out[seq] = "unknown_user"
+            elif "phone" in b and not (isinstance(b["phone"], str) and re.fullmatch(r"\+?[0-9]{7,15}", re.sub(r"[ ()\-]", "", b["phone"]))):
+                out[seq] = "invalid_phone"
+            elif any(f in b and isinstance(b[f], str) and len(b[f]) > n for f, n in limits.items()):
+                out[seq] = "too_long"
+            else:
+                for f in present:
+                    users[int(uid)][f] = b[f]
+                users[int(uid)]["updated_at"] = ts
+                out[seq] = None
+        elif r.route == "set_role":
+            uid = none(r.target_id)
+            if b.get("role") not in ("admin", "customer"):
+                out[seq] = "invalid_role"
+            elif uid is None or int(uid) not in users:
+                out[seq] = "unknown_user"
+            else:
+                users[int(uid)]["role"] = b["role"]
+                out[seq] = None
+        elif r.route == "google_login":
+            email = b.get("email")
+            if not email:
+                out[seq] = "no_email"
+                continue
+            name = " ".join(p for p in (b.get("given_name"), b.get("family_name")) if p is not None).strip(JS_SPACE)
+            uid = by_email.get(email)
+            if uid is None:
+                new_id += 1
+                uid = new_id
+                users[uid] = {"id": uid, "email": email, "role": "customer", "status": "active", "updated_at": None}
+                by_email[email] = uid
+                users[uid]["_created"] = True
+            else:
+                users[uid]["updated_at"] = ts
+            users[uid].update(name=name, avatar_url=b.get("picture"), google_id=b.get("sub"), verificado=True, _other=True)
+            out[seq] = None
+        elif r.route == "google_sync":
+            uid = none(r.user_id)
+            u = users.get(int(uid)) if uid is not None else None
+            if u is None or u.get("google_id") is None:
+                out[seq] = "not_linked"
+            elif all(b.get(k) is None for k in ("given_name", "family_name", "picture")):
+                out[seq] = "no_data"
+            else:
+                name = " ".join(p for p in (b.get("given_name"), b.get("family_name")) if p is not None).strip(JS_SPACE)
+                u.update(name=name, avatar_url=b.get("picture"), verificado=True, updated_at=ts, _other=True)
+                out[seq] = "synced"
+    return out, users
