@@ -327,7 +327,7 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
     demand = ln.groupBy("product_id").agg(F.sum("q").alias("__demand"))
     ln = ln.join(demand, "product_id").withColumn("__free", F.col("__demand") <= F.col("__stock")).drop("__demand")
     # Lines on products that never run short fit whatever happens before them.
-    status = candidates.select("cand", "rank", F.lit("U").alias("status"))
+    status = cut_lineage(candidates.select("cand", "rank", F.lit("U").alias("status")))
     ln = cut_lineage(ln)
     by_product = Window.partitionBy("product_id").orderBy("rank").rangeBetween(Window.unboundedPreceding, -1)
     for _ in range(max_rounds):

@@ -681,3 +681,106 @@ def accounts_sequential(loc, routes, tokens_verify=True):
                 u.update(name=name, avatar_url=b.get("picture"), verificado=True, updated_at=ts, _other=True)
                 out[seq] = "synced"
     return out, users
+
+
+def timeline_sequential(loc, secret: bytes):
+    """Checkouts, payment events and staff actions applied one at a time in seq order.
+
+    Returns the timeline rows {(order_id, seq): (source, status, payment_status)}.
+    """
+    orders = {}
+    for r in table(loc, "shop_orders").itertuples():
+        orders[int(r.id)] = {"status": none(r.status), "pstatus": none(r.payment_status), "channel": none(r.channel)}
+    first = {}
+    for r in table(loc, "payments").sort_values("id").itertuples():
+        if none(r.order_id) is not None:
+            first.setdefault(int(r.order_id), {"provider_id": none(r.provider_id), "status": none(r.status)})
+    stock, lines = stock_lines(loc)
+    reqs = table(loc, "order_requests")
+    judged = checkouts_sequential(loc)
+    co = reqs[reqs.op == "checkout"]
+    carts = cart_states_before(loc, [(r.seq, r.user_id) for r in co.itertuples()])
+    steps = []
+    for r in co.itertuples():
+        ch, _, _, reason = judged[r.seq]
+        if reason is None:
+            steps.append((r.seq, "create", (int(r.order_id), ch, {int(p): int(q) for p, q in carts[r.seq].items()})))
+    for r in reqs[reqs.op != "checkout"].itertuples():
+        steps.append((r.seq, "staff", r))
+    versions = {}
+    for v in table(loc, "provider_payments").drop_duplicates(["id", "valid_from"]).sort_values("valid_from").itertuples():
+        versions.setdefault(v.id, []).append(v)
+    for n in notification_rows(loc):
+        if verify(n, secret):
+            continue
+        topic = first_non_empty(n["q_type"], n["b_type"], n["q_topic"], n["b_topic"])
+        pid = first_non_empty(n["q_data_id"], n["b_data_id"], n["q_id"], n["b_id"])
+        if topic != "payment" or pid is None:
+            continue
+        vs = [v for v in versions.get(pid, []) if v.valid_from <= n["received_at"]]
+        if not vs:
+            continue
+        oid = positive_int(none(vs[-1].external_reference))
+        if oid is None:
+            continue
+        steps.append((n["seq"], "pay", (oid, pid, none(vs[-1].status))))
+    steps.sort(key=lambda s: s[0])
+    rows = {}
+    for seq, kind, data in steps:
+        if kind == "create":
+            oid, ch, cart = data
+            orders[oid] = {"status": "pending_payment", "pstatus": "pending", "channel": ch}
+            first[oid] = {"provider_id": None, "status": "pending"}
+            lines[oid] = [(p, q) for p, q in cart.items()]
+            rows[(oid, seq)] = ("checkout", "pending_payment", "pending")
+            continue
+        if kind == "pay":
+            oid, pid, status = data
+            o = orders.get(oid)
+            if oid not in first or o is None:
+                continue
+            fp = first[oid]
+            before = (o["status"], o["pstatus"])
+            if (fp["provider_id"] is not None and fp["provider_id"] == pid and fp["status"] == "approved"
+                    and o["pstatus"] == "approved" and o["status"] in SETTLED):
+                continue
+            fp["provider_id"] = pid
+            if status == "approved":
+                ls = lines.get(oid, [])
+                if all(q <= stock.get(p, 0) for p, q in ls):
+                    for p, q in ls:
+                        stock[p] -= q
+                    o["status"], o["pstatus"] = "preparing", "approved"
+                else:
+                    o["status"], o["pstatus"] = "manual_review", "approved"
+                fp["status"] = "approved"
+            elif status in STATUS_MAP:
+                fp["status"], o["status"], o["pstatus"] = STATUS_MAP[status]
+            if (o["status"], o["pstatus"]) != before:
+                rows[(oid, seq)] = ("payment", o["status"], o["pstatus"])
+            continue
+        r = data
+        oid = int(r.order_id)
+        o = orders.get(oid)
+        if o is None:
+            continue
+        before = (o["status"], o["pstatus"])
+        if r.op == "confirm_payment":
+            o["status"], o["pstatus"] = "paid", "paid"
+            if oid in first:
+                first[oid].update(status="approved", provider_id=f"manual-{oid}")
+            else:
+                first[oid] = {"status": "approved", "provider_id": f"manual-{oid}"}
+        elif r.op == "approve_payment":
+            if o["channel"] == "whatsapp" and before == ("pending_payment", "pending") and oid in first:
+                o["status"], o["pstatus"] = "preparing", "approved"
+                first[oid]["status"] = "approved"
+        elif r.op == "mark_shipped":
+            if before == ("preparing", "approved"):
+                o["status"] = "shipped"
+        elif r.op == "mark_delivered":
+            if before == ("shipped", "approved"):
+                o["status"] = "delivered"
+        if (o["status"], o["pstatus"]) != before:
+            rows[(oid, seq)] = ("staff", o["status"], o["pstatus"])
+    return rows
