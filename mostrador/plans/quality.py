@@ -101,3 +101,16 @@ def _audit_sql() -> str:
 
 
 AUDIT_CONSTRAINTS_SQL = _audit_sql()
+
+
+def order_documents_job(spark: SparkSession, location: str) -> DataFrame:
+    """Customer order documents: one per (order, payment) with a payment object and item list."""
+    return reports.order_documents(
+        read_table(spark, location, "shop_orders"), read_table(spark, location, "order_items"),
+        read_table(spark, location, "products"), read_table(spark, location, "payments"),
+    )
+
+
+def admin_order_documents_job(spark: SparkSession, location: str) -> DataFrame:
+    """Staff order documents: the customer document plus a user_info object."""
+    return admin_order_documents(spark, location)
