@@ -300,6 +300,35 @@ def event_effects(resolved: DataFrame, orders: DataFrame, payments: DataFrame) -
     )
 
 
+ALLOCATION_BLOCK = 4096  # candidates per block of the running stock sums
+
+
+def prefix_before(
+    df: DataFrame, key: str, order: str, block: str, values: dict[str, Column]
+) -> DataFrame:
+    """Add, per value, its sum over rows with the same ``key`` and a smaller ``order``.
+
+    Two levels, so one busy key never lands in a single task: a window inside
+    each (key, block) adds the earlier rows of the same block, and a window
+    over the per-block totals (one small row per block) adds the earlier
+    blocks.  ``block`` must grow with ``order``.
+    """
+    inner = Window.partitionBy(key, block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    out = df.select(
+        "*", *[F.coalesce(F.sum(v).over(inner), F.lit(0)).alias(f"__in_{n}") for n, v in values.items()]
+    )
+    totals = df.groupBy(key, block).agg(*[F.sum(v).alias(f"__tot_{n}") for n, v in values.items()])
+    earlier = Window.partitionBy(key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        key, block, *[F.coalesce(F.sum(f"__tot_{n}").over(earlier), F.lit(0)).alias(f"__off_{n}") for n in values]
+    )
+    out = out.join(offsets, [key, block])
+    return out.select(
+        *[c for c in df.columns],
+        *[(F.col(f"__in_{n}") + F.col(f"__off_{n}")).alias(n) for n in values],
+    )
+
+
 def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """All-or-nothing stock allocation in rank order.
 
@@ -315,28 +344,35 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
     under ``hi`` is accepted; one with a line that fails even under ``lo`` is
     short.  The earliest undecided candidate is always decided, so the rounds
     end; in practice a handful suffice.  Products whose total demand fits their
-    stock never constrain anyone and are settled in the first round.  Each
+    stock never constrain anyone and are settled in the first round.  The
+    running sums are two-level (:func:`prefix_before`) over blocks of
+    candidates, so a best-selling product is spread over many tasks, and each
     round is checkpointed to keep the plan short.
 
     Returns ``(cand, rank, accepted, short_product_id)``.
     """
+    from mostrador.functions.ordering import global_position
+
+    dense = global_position(candidates.select("cand", "rank"), [F.col("rank"), F.col("cand")], "__pos")
+    dense = dense.select("cand", "rank", F.floor((F.col("__pos") - 1) / ALLOCATION_BLOCK).cast("bigint").alias("__block"))
     st = stock.select("product_id", F.coalesce(F.col("stock"), F.lit(0)).cast("bigint").alias("__stock"))
-    ln = lines.join(candidates, "cand").join(st, "product_id").select(
-        "cand", "rank", "product_id", F.col("quantity").cast("bigint").alias("q"), "__stock"
+    ln = lines.join(dense, "cand").join(st, "product_id").select(
+        "cand", "rank", "__block", "product_id", F.col("quantity").cast("bigint").alias("q"), "__stock"
     )
     demand = ln.groupBy("product_id").agg(F.sum("q").alias("__demand"))
-    ln = ln.join(demand, "product_id").withColumn("__free", F.col("__demand") <= F.col("__stock")).drop("__demand")
     # Lines on products that never run short fit whatever happens before them.
-    status = cut_lineage(candidates.select("cand", "rank", F.lit("U").alias("status")))
+    ln = ln.join(demand, "product_id").withColumn("__free", F.col("__demand") <= F.col("__stock")).drop("__demand")
+    status = cut_lineage(dense.select("cand", "rank", F.lit("U").alias("status")))
     ln = cut_lineage(ln)
-    by_product = Window.partitionBy("product_id").orderBy("rank").rangeBetween(Window.unboundedPreceding, -1)
+    contended_lines = ln.filter(~F.col("__free"))
     for _ in range(max_rounds):
-        cur = ln.join(status.select("cand", "status"), "cand")
-        contended = cur.filter(~F.col("__free"))
-        sums = contended.select(
-            "cand", "status", "q", "__stock",
-            F.coalesce(F.sum(F.when(F.col("status") == "A", F.col("q"))).over(by_product), F.lit(0)).alias("__lo"),
-            F.coalesce(F.sum(F.when(F.col("status") != "R", F.col("q"))).over(by_product), F.lit(0)).alias("__hi"),
+        cur = contended_lines.join(status.select("cand", "status"), "cand")
+        sums = prefix_before(
+            cur, "product_id", "rank", "__block",
+            {
+                "__lo": F.when(F.col("status") == "A", F.col("q")).otherwise(0),
+                "__hi": F.when(F.col("status") != "R", F.col("q")).otherwise(0),
+            },
         ).filter(F.col("status") == "U")
         verdict = sums.groupBy("cand").agg(
             F.min(F.col("q") <= F.col("__stock") - F.col("__hi")).alias("__all_fit"),
@@ -359,11 +395,9 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
     else:
         raise RuntimeError(f"stock allocation did not settle within {max_rounds} rounds")
     # The short line named is the lowest product id failing against the exact stock left.
-    final = ln.join(status.select("cand", "status"), "cand")
-    exact = Window.partitionBy("product_id").orderBy("rank").rangeBetween(Window.unboundedPreceding, -1)
-    taken = final.select(
-        "cand", "product_id", "q", "__stock", "status",
-        F.coalesce(F.sum(F.when(F.col("status") == "A", F.col("q"))).over(exact), F.lit(0)).alias("__before"),
+    final = contended_lines.join(status.select("cand", "status"), "cand")
+    taken = prefix_before(
+        final, "product_id", "rank", "__block", {"__before": F.when(F.col("status") == "A", F.col("q")).otherwise(0)}
     )
     short = (
         taken.filter((F.col("status") == "R") & (F.col("q") > F.col("__stock") - F.col("__before")))
