@@ -67,9 +67,10 @@ def webhook_secret(spark: SparkSession) -> bytes:
 
 
 def _key_table(spark: SparkSession, secret: bytes) -> DataFrame:
-    """The HMAC pads as a one-row table, so they never appear as literals in query plans."""
+    """The HMAC pads as a one-row table, read through scalar subqueries so they never
+    appear as literals in query plans."""
     inner, outer = _hmac_pads(secret)
-    return spark.createDataFrame([(1, bytearray(inner), bytearray(outer))], "__k int, __ipad binary, __opad binary")
+    return spark.createDataFrame([(bytearray(inner), bytearray(outer))], "__ipad binary, __opad binary")
 
 
 def hmac_sha256_hex(message: Column, ipad: Column, opad: Column) -> Column:
@@ -94,8 +95,7 @@ def verify_notifications(parsed: DataFrame, secret: bytes | None = None) -> Data
     keys = _key_table(spark, secret if secret is not None else webhook_secret(spark))
     data_id = F.coalesce(first_non_empty("q_data_id", "b_data_id", "q_id", "b_id"), F.lit(""))
     signed = F.concat(F.lit("id:"), data_id, F.lit(";request-id:"), F.col("x_request_id"), F.lit(";ts:"), F.col("sig_ts"), F.lit(";"))
-    with_keys = parsed.withColumn("__k", F.lit(1)).join(F.broadcast(keys), "__k").drop("__k")
-    expected = hmac_sha256_hex(signed, F.col("__ipad"), F.col("__opad"))
+    expected = hmac_sha256_hex(signed, keys.select("__ipad").scalar(), keys.select("__opad").scalar())
     missing_headers = (
         F.col("x_request_id").isNull() | (F.col("x_request_id") == "")
         | F.col("x_signature").isNull() | (F.col("x_signature") == "")
@@ -106,11 +106,7 @@ def verify_notifications(parsed: DataFrame, secret: bytes | None = None) -> Data
         .when(F.col("sig_ts").isNull() | F.col("sig_v1").isNull(), "missing_ts_or_v1")
         .when(F.col("sig_v1") != expected, "bad_signature")
     )
-    return (
-        with_keys.withColumn("reason", reason)
-        .withColumn("authentic", F.col("reason").isNull())
-        .drop("__ipad", "__opad")
-    )
+    return parsed.withColumn("reason", reason).withColumn("authentic", F.col("reason").isNull())
 
 
 def extract_payment_events(verified: DataFrame) -> DataFrame:
@@ -256,9 +252,15 @@ def map_provider_status(resolved: DataFrame) -> DataFrame:
     )
 
 
-def event_effects(resolved: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def event_effects(
+    resolved: DataFrame, orders: DataFrame, payments: DataFrame, honor_reversals: bool = False
+) -> DataFrame:
     """Which resolved events take effect, folding each order's events in seq order.
 
+    By default the replay guard skips a refund or chargeback of a payment it
+    already applied, as the shop does; ``honor_reversals`` lets such
+    reversals through instead.
+
     State that matters to the replay guard is (provider_id, locked), where
     locked means payment approved, order payment approved and order settled.
     Every applied event sets provider_id to its own id; an approval locks, any
@@ -282,7 +284,8 @@ def event_effects(resolved: DataFrame, orders: DataFrame, payments: DataFrame) -
     ev = ev.withColumn(
         "__same_pid", F.coalesce(F.col("__prev_pid") == F.col("payment_id"), F.lit(False))
     )
-    breaking = (F.col("__cls") == "N") & ~F.col("__same_pid")
+    reversal = F.lit(honor_reversals) & s.isin(*REVERSAL_STATUSES)
+    breaking = (F.col("__cls") == "N") & (~F.col("__same_pid") | reversal)
     ev = ev.withColumn("__approvals_before", F.coalesce(F.sum(F.when(F.col("__cls") == "L", 1).otherwise(0)).over(before), F.lit(0)))
     ev = ev.withColumn("__breaks_before", F.coalesce(F.sum(F.when(breaking, 1).otherwise(0)).over(before), F.lit(0)))
     ev = ev.withColumn(
@@ -292,7 +295,7 @@ def event_effects(resolved: DataFrame, orders: DataFrame, payments: DataFrame) -
     locked_before = ((F.col("__approvals_before") > 0) | F.col("stored_locked")) & (
         F.col("__breaks_before") == F.col("__breaks_at_last_approval")
     )
-    skipped = F.coalesce(locked_before, F.lit(False)) & F.col("__same_pid")
+    skipped = F.coalesce(locked_before, F.lit(False)) & F.col("__same_pid") & ~reversal
     return ev.withColumn("skipped", skipped).select(
         "seq", "received_at", "order_id", "payment_id", "local_payment_id", "provider_status",
         "provider_status_detail", "provider_payload", F.col("__cls").alias("kind"), "skipped",
@@ -576,12 +579,13 @@ def reconcile(
     items: DataFrame,
     products: DataFrame,
     secret: bytes | None = None,
+    honor_reversals: bool = False,
 ) -> Reconciliation:
     """Verify, resolve and apply the webhook log to orders, payments and stock."""
     verified = verify_notifications(parsed, secret)
     extracted = extract_payment_events(verified)
     resolved = resolve_events(extracted, provider, orders, payments)
-    effects = cut_lineage(event_effects(resolved, orders, payments))
+    effects = cut_lineage(event_effects(resolved, orders, payments, honor_reversals))
 
     # Stock: applied approvals, in arrival order across all orders.
     stock_lines = order_lines_for_stock(items, products)
