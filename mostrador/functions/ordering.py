@@ -52,3 +52,21 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         sorted_rows.join(F.broadcast(offsets), part == F.col("__part"))
         .select(*[F.col(c) for c in cols], (F.col("__offset") + index + 1).cast("bigint").alias(name))
     )
+
+
+def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based position of each row among rows sharing ``keys``, in ``order``.
+
+    Unlike a window partitioned by ``keys``, a key holding a large share of the
+    rows is not sorted in one task: rows are ranked by one distributed sort on
+    (keys, order) -- each key's rows are then consecutive -- and a row's
+    position is its global position minus the first position of its key.  The
+    per-key minimum combines map-side, and the join back is a plain equi-join
+    that adaptive execution can split when one key is skewed.
+    """
+    cols = df.columns
+    ranked = global_position(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], "__gpos")
+    first = ranked.groupBy(*keys).agg(F.min("__gpos").alias("__first"))
+    first = first.select(*[F.col(k).alias(f"__key_{k}") for k in keys], "__first")
+    cond = [ranked[k].eqNullSafe(first[f"__key_{k}"]) for k in keys]
+    return ranked.join(first, cond).select(*[ranked[c] for c in cols], (F.col("__gpos") - F.col("__first") + 1).alias(name))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.ordering import global_position, position_within
+from mostrador.functions.ordering import global_position, position_in_group
 
 CLOSED_STATUSES = ("delivered", "cancelled")
 DEFAULT_PAGE_SIZE = 20
@@ -78,13 +78,13 @@ def _order_payment_rows(orders: DataFrame, items: DataFrame, payments: DataFrame
 def order_history(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Every user's order list, newest first, one row per (order, payment)."""
     rows = _order_payment_rows(orders.filter(F.col("user_id").isNotNull()), items, payments)
-    return rows.select(
+    rows = rows.select(
         "user_id", "id", "status", "payment_status", "channel", "currency", "subtotal", "discount",
         "shipping_cost", "tax", "total", "created_at", "updated_at", "items_count", "payment_id",
         "payment_method", "payment_local_status", "provider_id", "provider_reference", "provider_status",
         "provider_status_detail", "payment_amount",
-        position_within(["user_id"], newest_first()).cast("bigint").alias("position"),
     )
+    return position_in_group(rows, ["user_id"], newest_first())
 
 
 def open_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
