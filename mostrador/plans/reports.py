@@ -11,28 +11,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.operators import catalog, customers, reports
-from mostrador.sources.tables import read_table, read_tables
+from mostrador.sources.tables import read_table
 
 
 def order_history_job(spark: SparkSession, location: str) -> DataFrame:
-    return reports.order_history(read_table(spark, location, "shop_orders"), read_table(spark, location, "order_items"), read_table(spark, location, "payments"))
+    return reports.order_history(
+        read_table(spark, location, "shop_orders"),
+        read_table(spark, location, "order_items"),
+        read_table(spark, location, "payments"),
+    )
 
 
 def open_orders_job(spark: SparkSession, location: str) -> DataFrame:
-    return reports.open_orders(read_table(spark, location, "shop_orders"), read_table(spark, location, "order_items"), read_table(spark, location, "payments"))
+    return reports.open_orders(
+        read_table(spark, location, "shop_orders"),
+        read_table(spark, location, "order_items"),
+        read_table(spark, location, "payments"),
+    )
 
 
 def all_orders_job(spark: SparkSession, location: str) -> DataFrame:
-    return reports.all_orders(read_table(spark, location, "shop_orders"), read_table(spark, location, "order_items"), read_table(spark, location, "payments"), read_table(spark, location, "shop_users"))
+    return reports.all_orders(
+        read_table(spark, location, "shop_orders"),
+        read_table(spark, location, "order_items"),
+        read_table(spark, location, "payments"),
+        read_table(spark, location, "shop_users"),
+    )
 
 
 def order_ledger_job(spark: SparkSession, location: str) -> DataFrame:
-    return reports.order_ledger(read_table(spark, location, "shop_orders"), read_table(spark, location, "shop_users"), read_table(spark, location, "payments"))
+    return reports.order_ledger(
+        read_table(spark, location, "shop_orders"),
+        read_table(spark, location, "shop_users"),
+        read_table(spark, location, "payments"),
+    )
 
 
 def order_dossiers_job(spark: SparkSession, location: str) -> DataFrame:
     return reports.order_dossiers(
-        read_table(spark, location, "shop_orders"), read_table(spark, location, "shop_users"), read_table(spark, location, "payments"), read_table(spark, location, "order_items"), read_table(spark, location, "products")
+        read_table(spark, location, "shop_orders"),
+        read_table(spark, location, "shop_users"),
+        read_table(spark, location, "payments"),
+        read_table(spark, location, "order_items"),
+        read_table(spark, location, "products"),
     )
 
 
@@ -49,9 +70,12 @@ def paginate_order_history_job(spark: SparkSession, location: str, page: object
 
 
 def paginate_all_orders_job(spark: SparkSession, location: str, page: object = None, limit: object = None) -> DataFrame:
-    rows = reports._with_buyer(
-        reports._order_payment_rows(read_table(spark, location, "shop_orders"), read_table(spark, location, "order_items"), read_table(spark, location, "payments")), read_table(spark, location, "shop_users"), "name"
-    ).select("id", "payment_id", "user_id", "status", "total", "created_at", "user_name", "items_count")
+    rows = reports._order_payment_rows(
+        read_table(spark, location, "shop_orders"),
+        read_table(spark, location, "order_items"),
+        read_table(spark, location, "payments"),
+    )
+    rows = reports._with_buyer(rows, read_table(spark, location, "shop_users"), "name").select("id", "payment_id", "user_id", "status", "total", "created_at", "user_name", "items_count")
     return reports.paginate_global(rows, reports.newest_first(), reports.normalise_page(page, limit))
 
 
