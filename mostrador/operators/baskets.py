@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mostrador.functions.lineage import cut_lineage
 from mostrador.functions.ordering import position_within
 
 CART_OPS = ("add", "set", "remove", "clear")
@@ -110,8 +111,13 @@ def carts_from_checked(checked: DataFrame) -> DataFrame:
 
 
 def replay_carts(commands: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rebuild every cart from the ordered cart command log; returns (carts, rejected)."""
-    checked = check_cart_commands(commands, products)
+    """Rebuild every cart from the ordered cart command log; returns (carts, rejected).
+
+    The validated log feeds several branches (clears, deletes, adds, refusals);
+    it is materialised once, keeping its (user, product) partitioning, so the
+    command log is scanned and shuffled a single time.
+    """
+    checked = cut_lineage(check_cart_commands(commands, products))
     return carts_from_checked(checked), rejected(checked)
 
 
@@ -209,7 +215,7 @@ def replay_wishlists(commands: DataFrame, products: DataFrame) -> tuple[DataFram
 
     The first such add dates it.  Returns (wishlists, rejected).
     """
-    checked = check_wishlist_commands(commands, products)
+    checked = cut_lineage(check_wishlist_commands(commands, products))
     valid = checked.filter(F.col("reason").isNull())
     op = F.col("op")
     last_remove = F.max(F.when(op == "remove", F.col("seq"))).over(Window.partitionBy("user_id", "product_id"))

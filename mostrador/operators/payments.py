@@ -582,7 +582,8 @@ def reconcile(
     honor_reversals: bool = False,
 ) -> Reconciliation:
     """Verify, resolve and apply the webhook log to orders, payments and stock."""
-    verified = verify_notifications(parsed, secret)
+    # Parsed and verified once: the log feeds the events and the refusal rows.
+    verified = cut_lineage(verify_notifications(parsed, secret))
     extracted = extract_payment_events(verified)
     resolved = resolve_events(extracted, provider, orders, payments)
     effects = cut_lineage(event_effects(resolved, orders, payments, honor_reversals))
