@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(df: DataFrame) -> str:
-    """The checkpoint folder the session names in ``spark.checkpoint.dir``."""
+    """The checkpoint folder the session names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a folder every executor can reach, and
+    an unset one is an error.  A local-mode session (one machine, as in tests)
+    without the setting gets a fresh folder of its own.
+    """
     spark = df.sparkSession
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
-            "(for example on the cluster's shared file system)"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(found)
-    return found
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
+                "(for example on the cluster's shared file system)"
+            )
+        found = tempfile.mkdtemp(prefix="mostrador-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(found)
+    return sc.getCheckpointDir() or found
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and return it with a short lineage.
 
-    A reliable checkpoint survives lost executors, unlike a local one.
+    A reliable checkpoint survives lost executors, unlike a local one, and
+    keeps the data's partitioning, so later joins and aggregations on the same
+    keys do not shuffle it again.
     """
     checkpoint_dir(df)
     return df.checkpoint(eager=True)
