@@ -70,3 +70,41 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     first = first.select(*[F.col(k).alias(f"__key_{k}") for k in keys], "__first")
     cond = [ranked[k].eqNullSafe(first[f"__key_{k}"]) for k in keys]
     return ranked.join(first, cond).select(*[ranked[c] for c in cols], (F.col("__gpos") - F.col("__first") + 1).alias(name))
+
+
+_COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
+_MERGE = {"sum": lambda a, b: a + b, "max": F.greatest, "min": F.least}
+
+
+def running_before(
+    df: DataFrame, key: str, order: str, block: str, aggregates: dict[str, tuple[str, Column]]
+) -> DataFrame:
+    """Add, per entry ``name: (fn, value)``, ``fn`` (sum, max or min) of ``value`` over
+    the rows with the same ``key`` and a smaller ``order``.
+
+    Computed in two levels so that one busy key is never handled by a single
+    task: a window inside each (key, block) covers the earlier rows of the same
+    block, and a window over the per-block totals (one small row per block)
+    covers the earlier blocks.  ``block`` must not decrease as ``order`` grows.
+    A sum over no rows is 0; a max or min over no rows is NULL.
+    """
+    inner = Window.partitionBy(key, block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    out = df.select("*", *[_COMBINE[fn](v).over(inner).alias(f"__in_{n}") for n, (fn, v) in aggregates.items()])
+    totals = df.groupBy(key, block).agg(*[_COMBINE[fn](v).alias(f"__tot_{n}") for n, (fn, v) in aggregates.items()])
+    earlier = Window.partitionBy(key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        key, block, *[_COMBINE[fn](f"__tot_{n}").over(earlier).alias(f"__off_{n}") for n, (fn, _) in aggregates.items()]
+    )
+    out = out.join(offsets, [key, block])
+    merged = []
+    for n, (fn, _) in aggregates.items():
+        a, b = F.col(f"__in_{n}"), F.col(f"__off_{n}")
+        value = (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))) if fn == "sum" else _MERGE[fn](a, b)
+        merged.append(value.alias(n))
+    return out.select(*[F.col(c) for c in df.columns], *merged)
+
+
+def ordered_blocks(df: DataFrame, order: Sequence[Column], block_rows: int, position: str, block: str) -> DataFrame:
+    """Number rows by ``order`` (distributed) and cut them into blocks of ``block_rows`` rows."""
+    ranked = global_position(df, order, position)
+    return ranked.withColumn(block, F.floor((F.col(position) - 1) / block_rows).cast("bigint"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions import jsonbody as J
 from mostrador.functions.lineage import cut_lineage
+from mostrador.functions.ordering import running_before
 from mostrador.functions.text import iso_utc, trim_ws
 
 # The shop's webhook signing secret; a deployment setting that callers override.
@@ -306,32 +307,6 @@ def event_effects(
 ALLOCATION_BLOCK = 4096  # candidates per block of the running stock sums
 
 
-def prefix_before(
-    df: DataFrame, key: str, order: str, block: str, values: dict[str, Column]
-) -> DataFrame:
-    """Add, per value, its sum over rows with the same ``key`` and a smaller ``order``.
-
-    Two levels, so one busy key never lands in a single task: a window inside
-    each (key, block) adds the earlier rows of the same block, and a window
-    over the per-block totals (one small row per block) adds the earlier
-    blocks.  ``block`` must grow with ``order``.
-    """
-    inner = Window.partitionBy(key, block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    out = df.select(
-        "*", *[F.coalesce(F.sum(v).over(inner), F.lit(0)).alias(f"__in_{n}") for n, v in values.items()]
-    )
-    totals = df.groupBy(key, block).agg(*[F.sum(v).alias(f"__tot_{n}") for n, v in values.items()])
-    earlier = Window.partitionBy(key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        key, block, *[F.coalesce(F.sum(f"__tot_{n}").over(earlier), F.lit(0)).alias(f"__off_{n}") for n in values]
-    )
-    out = out.join(offsets, [key, block])
-    return out.select(
-        *[c for c in df.columns],
-        *[(F.col(f"__in_{n}") + F.col(f"__off_{n}")).alias(n) for n in values],
-    )
-
-
 def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """All-or-nothing stock allocation in rank order.
 
@@ -348,7 +323,7 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
     short.  The earliest undecided candidate is always decided, so the rounds
     end; in practice a handful suffice.  Products whose total demand fits their
     stock never constrain anyone and are settled in the first round.  The
-    running sums are two-level (:func:`prefix_before`) over blocks of
+    running sums are two-level (:func:`running_before`) over blocks of
     candidates, so a best-selling product is spread over many tasks, and each
     round is checkpointed to keep the plan short.
 
@@ -370,11 +345,11 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
     contended_lines = ln.filter(~F.col("__free"))
     for _ in range(max_rounds):
         cur = contended_lines.join(status.select("cand", "status"), "cand")
-        sums = prefix_before(
+        sums = running_before(
             cur, "product_id", "rank", "__block",
             {
-                "__lo": F.when(F.col("status") == "A", F.col("q")).otherwise(0),
-                "__hi": F.when(F.col("status") != "R", F.col("q")).otherwise(0),
+                "__lo": ("sum", F.when(F.col("status") == "A", F.col("q")).otherwise(0)),
+                "__hi": ("sum", F.when(F.col("status") != "R", F.col("q")).otherwise(0)),
             },
         ).filter(F.col("status") == "U")
         verdict = sums.groupBy("cand").agg(
@@ -399,8 +374,8 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
         raise RuntimeError(f"stock allocation did not settle within {max_rounds} rounds")
     # The short line named is the lowest product id failing against the exact stock left.
     final = contended_lines.join(status.select("cand", "status"), "cand")
-    taken = prefix_before(
-        final, "product_id", "rank", "__block", {"__before": F.when(F.col("status") == "A", F.col("q")).otherwise(0)}
+    taken = running_before(
+        final, "product_id", "rank", "__block", {"__before": ("sum", F.when(F.col("status") == "A", F.col("q")).otherwise(0))}
     )
     short = (
         taken.filter((F.col("status") == "R") & (F.col("q") > F.col("__stock") - F.col("__before")))
