@@ -54,7 +54,9 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     )
 
 
-def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+def position_in_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position", split: bool = True
+) -> DataFrame:
     """Add ``name``: the 1-based position of each row among rows sharing ``keys``, in ``order``.
 
     Unlike a window partitioned by ``keys``, a key holding a large share of the
@@ -62,8 +64,11 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     (keys, order) -- each key's rows are then consecutive -- and a row's
     position is its global position minus the first position of its key.  The
     per-key minimum combines map-side, and the join back is a plain equi-join
-    that adaptive execution can split when one key is skewed.
+    that adaptive execution can split when one key is skewed.  With ``split``
+    false (small inputs) a plain window is used.
     """
+    if not split:
+        return df.withColumn(name, position_within(keys, order).cast("bigint"))
     cols = df.columns
     ranked = global_position(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], "__gpos")
     first = ranked.groupBy(*keys).agg(F.min("__gpos").alias("__first"))
@@ -108,3 +113,19 @@ def ordered_blocks(df: DataFrame, order: Sequence[Column], block_rows: int, posi
     """Number rows by ``order`` (distributed) and cut them into blocks of ``block_rows`` rows."""
     ranked = global_position(df, order, position)
     return ranked.withColumn(block, F.floor((F.col(position) - 1) / block_rows).cast("bigint"))
+
+
+SPLIT_CONF = "mostrador.split.minBytes"
+DEFAULT_SPLIT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def worth_splitting(df: DataFrame) -> bool:
+    """Whether ``df`` is large enough for one busy key to matter.
+
+    Uses the optimizer's size estimate, which is reliable for table scans and
+    checkpointed data (pass those, not joined plans).  Below the threshold in
+    the Spark setting ``mostrador.split.minBytes`` (default 256 MB), plain
+    per-key windows are used; above it, busy keys are split over many tasks.
+    """
+    limit = int(df.sparkSession.conf.get(SPLIT_CONF, str(DEFAULT_SPLIT_MIN_BYTES)))
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >= limit

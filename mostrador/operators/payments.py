@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions import jsonbody as J
 from mostrador.functions.lineage import cut_lineage
-from mostrador.functions.ordering import running_before
+from mostrador.functions.ordering import global_position, running_before, worth_splitting
 from mostrador.functions.text import iso_utc, trim_ws
 
 # The shop's webhook signing secret; a deployment setting that callers override.
@@ -331,17 +331,20 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
     """
     from mostrador.functions.ordering import global_position
 
-    dense = global_position(candidates.select("cand", "rank"), [F.col("rank"), F.col("cand")], "__pos")
-    dense = dense.select("cand", "rank", F.floor((F.col("__pos") - 1) / ALLOCATION_BLOCK).cast("bigint").alias("__block"))
     st = stock.select("product_id", F.coalesce(F.col("stock"), F.lit(0)).cast("bigint").alias("__stock"))
-    ln = lines.join(dense, "cand").join(st, "product_id").select(
-        "cand", "rank", "__block", "product_id", F.col("quantity").cast("bigint").alias("q"), "__stock"
+    ln = lines.join(candidates.select("cand", "rank"), "cand").join(st, "product_id").select(
+        "cand", "rank", "product_id", F.col("quantity").cast("bigint").alias("q"), "__stock"
     )
     demand = ln.groupBy("product_id").agg(F.sum("q").alias("__demand"))
     # Lines on products that never run short fit whatever happens before them.
-    ln = ln.join(demand, "product_id").withColumn("__free", F.col("__demand") <= F.col("__stock")).drop("__demand")
-    status = cut_lineage(dense.select("cand", "rank", F.lit("U").alias("status")))
-    ln = cut_lineage(ln)
+    ln = cut_lineage(ln.join(demand, "product_id").withColumn("__free", F.col("__demand") <= F.col("__stock")).drop("__demand"))
+    if worth_splitting(ln):
+        dense = global_position(candidates.select("cand", "rank"), [F.col("rank"), F.col("cand")], "__pos")
+        blocks = dense.select("cand", F.floor((F.col("__pos") - 1) / ALLOCATION_BLOCK).cast("bigint").alias("__block"))
+        ln = cut_lineage(ln.join(blocks, "cand"))
+    else:
+        ln = ln.withColumn("__block", F.lit(0).cast("bigint"))
+    status = cut_lineage(candidates.select("cand", "rank", F.lit("U").alias("status")))
     contended_lines = ln.filter(~F.col("__free"))
     for _ in range(max_rounds):
         cur = contended_lines.join(status.select("cand", "status"), "cand")

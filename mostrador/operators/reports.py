@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.ordering import global_position, position_in_group
+from mostrador.functions.ordering import global_position, position_in_group, worth_splitting
 
 CLOSED_STATUSES = ("delivered", "cancelled")
 DEFAULT_PAGE_SIZE = 20
@@ -84,7 +84,7 @@ def order_history(orders: DataFrame, items: DataFrame, payments: DataFrame) -> D
         "payment_method", "payment_local_status", "provider_id", "provider_reference", "provider_status",
         "provider_status_detail", "payment_amount",
     )
-    return position_in_group(rows, ["user_id"], newest_first())
+    return position_in_group(rows, ["user_id"], newest_first(), split=worth_splitting(orders))
 
 
 def open_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
