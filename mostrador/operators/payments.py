@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions import jsonbody as J
 from mostrador.functions.lineage import cut_lineage
-from mostrador.functions.ordering import global_position, running_before, worth_splitting
+from mostrador.functions.ordering import global_position, ordered_blocks, running_before, worth_splitting
 from mostrador.functions.text import iso_utc, trim_ws
 
 # The shop's webhook signing secret; a deployment setting that callers override.
@@ -254,13 +254,14 @@ def map_provider_status(resolved: DataFrame) -> DataFrame:
 
 
 def event_effects(
-    resolved: DataFrame, orders: DataFrame, payments: DataFrame, honor_reversals: bool = False
+    resolved: DataFrame, orders: DataFrame, payments: DataFrame, honor_reversals: bool = False, split: bool = False
 ) -> DataFrame:
     """Which resolved events take effect, folding each order's events in seq order.
 
     By default the replay guard skips a refund or chargeback of a payment it
     already applied, as the shop does; ``honor_reversals`` lets such
-    reversals through instead.
+    reversals through instead.  With ``split``, the running aggregates are
+    two-level over blocks of events (for large logs with busy orders).
 
     State that matters to the replay guard is (provider_id, locked), where
     locked means payment approved, order payment approved and order settled.
@@ -279,20 +280,38 @@ def event_effects(
     cls = F.when(s == "approved", "L").when(s.isin(*[k for k in STATUS_MAP if k != "approved"]), "N").otherwise("U")
     w = Window.partitionBy("order_id").orderBy("seq")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("__cls", cls).withColumn(
-        "__prev_pid", F.coalesce(F.lag("payment_id").over(w), F.col("stored_provider_id"))
-    )
+    ev = ev.withColumn("__cls", cls)
+    reversal = F.lit(honor_reversals) & s.isin(*REVERSAL_STATUSES)
+    if split:
+        # The same running aggregates, two-level over blocks of the orders' events,
+        # so an order with a great many notifications is not handled by one task.
+        ev = ordered_blocks(ev, [F.col("order_id"), F.col("seq")], ORDER_LOG_BLOCK, "__pos", "__blk")
+        ev = running_before(ev, "order_id", "__pos", "__blk", {"__prev": ("max", F.struct(F.col("__pos"), F.col("payment_id")))})
+        ev = ev.withColumn(
+            "__prev_pid", F.when(F.col("__prev").isNotNull(), F.col("__prev.payment_id")).otherwise(F.col("stored_provider_id"))
+        )
+    else:
+        ev = ev.withColumn("__prev_pid", F.coalesce(F.lag("payment_id").over(w), F.col("stored_provider_id")))
     ev = ev.withColumn(
         "__same_pid", F.coalesce(F.col("__prev_pid") == F.col("payment_id"), F.lit(False))
     )
-    reversal = F.lit(honor_reversals) & s.isin(*REVERSAL_STATUSES)
     breaking = (F.col("__cls") == "N") & (~F.col("__same_pid") | reversal)
-    ev = ev.withColumn("__approvals_before", F.coalesce(F.sum(F.when(F.col("__cls") == "L", 1).otherwise(0)).over(before), F.lit(0)))
-    ev = ev.withColumn("__breaks_before", F.coalesce(F.sum(F.when(breaking, 1).otherwise(0)).over(before), F.lit(0)))
-    ev = ev.withColumn(
-        "__breaks_at_last_approval",
-        F.coalesce(F.last(F.when(F.col("__cls") == "L", F.col("__breaks_before")), ignorenulls=True).over(before), F.lit(0)),
-    )
+    approval = F.when(F.col("__cls") == "L", 1).otherwise(0)
+    if split:
+        ev = running_before(ev, "order_id", "__pos", "__blk", {
+            "__approvals_before": ("sum", approval), "__breaks_before": ("sum", F.when(breaking, 1).otherwise(0)),
+        })
+        # Breaks only accumulate, so their count at the last approval is the largest seen at an approval.
+        ev = running_before(ev, "order_id", "__pos", "__blk", {
+            "__at_approval": ("max", F.when(F.col("__cls") == "L", F.col("__breaks_before"))),
+        }).withColumn("__breaks_at_last_approval", F.coalesce(F.col("__at_approval"), F.lit(0)))
+    else:
+        ev = ev.withColumn("__approvals_before", F.coalesce(F.sum(approval).over(before), F.lit(0)))
+        ev = ev.withColumn("__breaks_before", F.coalesce(F.sum(F.when(breaking, 1).otherwise(0)).over(before), F.lit(0)))
+        ev = ev.withColumn(
+            "__breaks_at_last_approval",
+            F.coalesce(F.last(F.when(F.col("__cls") == "L", F.col("__breaks_before")), ignorenulls=True).over(before), F.lit(0)),
+        )
     locked_before = ((F.col("__approvals_before") > 0) | F.col("stored_locked")) & (
         F.col("__breaks_before") == F.col("__breaks_at_last_approval")
     )
@@ -305,6 +324,7 @@ def event_effects(
 
 
 ALLOCATION_BLOCK = 4096  # candidates per block of the running stock sums
+ORDER_LOG_BLOCK = 65536  # events per block of the per-order running aggregates
 
 
 def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -562,9 +582,10 @@ def reconcile(
     """Verify, resolve and apply the webhook log to orders, payments and stock."""
     # Parsed and verified once: the log feeds the events and the refusal rows.
     verified = cut_lineage(verify_notifications(parsed, secret))
+    split = worth_splitting(verified)
     extracted = extract_payment_events(verified)
     resolved = resolve_events(extracted, provider, orders, payments)
-    effects = cut_lineage(event_effects(resolved, orders, payments, honor_reversals))
+    effects = cut_lineage(event_effects(resolved, orders, payments, honor_reversals, split))
 
     # Stock: applied approvals, in arrival order across all orders.
     stock_lines = order_lines_for_stock(items, products)

@@ -67,3 +67,9 @@ def test_reconciliation_matches_sequential_handler(spark, location):
 def test_stock_never_negative_after_allocation(spark, sf_mid):
     rec = plans.reconciliation(spark, sf_mid)
     assert rec.products.filter(F.col("stock") < 0).count() == 0
+
+
+def test_split_guard_matches_sequential_handler(spark, sf_mid, monkeypatch, force_split):
+    # Tiny blocks make each order's events span many blocks of the running aggregates.
+    monkeypatch.setattr(payments, "ORDER_LOG_BLOCK", 3)
+    test_reconciliation_matches_sequential_handler(spark, sf_mid)
