@@ -608,15 +608,23 @@ def reconcile(
     )
     new_order_pstatus = F.when(applied & (k != "U"), _mapped(2, s))
     new_pay_status = F.when(applied & (k != "U"), _mapped(0, s))
-    w_upto = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    fx = (
-        fx.withColumn("__new_status", new_order_status)
-        .withColumn("__new_pstatus", new_order_pstatus)
-        .withColumn("order_status", F.coalesce(F.last("__new_status", ignorenulls=True).over(w_upto), F.col("stored_status")))
-        .withColumn(
-            "order_payment_status",
-            F.coalesce(F.last("__new_pstatus", ignorenulls=True).over(w_upto), F.col("stored_payment_status")),
-        )
+    fx = fx.withColumn("__new_status", new_order_status).withColumn("__new_pstatus", new_order_pstatus)
+    if split:
+        # The latest status set up to each event, two-level over blocks of the orders' events.
+        fx = ordered_blocks(fx, [F.col("order_id"), F.col("seq")], ORDER_LOG_BLOCK, "__pos", "__blk")
+        latest = {
+            f"__prev_{c}": ("max", F.when(F.col(c).isNotNull(), F.struct(F.col("__pos"), F.col(c).alias("v"))))
+            for c in ("__new_status", "__new_pstatus")
+        }
+        fx = running_before(fx, "order_id", "__pos", "__blk", latest)
+        status_upto = F.coalesce(F.col("__new_status"), F.col("__prev___new_status.v"))
+        pstatus_upto = F.coalesce(F.col("__new_pstatus"), F.col("__prev___new_pstatus.v"))
+    else:
+        w_upto = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+        status_upto = F.last("__new_status", ignorenulls=True).over(w_upto)
+        pstatus_upto = F.last("__new_pstatus", ignorenulls=True).over(w_upto)
+    fx = fx.withColumn("order_status", F.coalesce(status_upto, F.col("stored_status"))).withColumn(
+        "order_payment_status", F.coalesce(pstatus_upto, F.col("stored_payment_status"))
     )
     outcome = (
         F.when(F.col("skipped") & s.isin(*REVERSAL_STATUSES), "ignored_reversal")
