@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 
+SETTING = "spark.checkpoint.dir"
+
 
 def checkpoint_dir(df: DataFrame) -> str:
-    """The checkpoint folder the session names in ``spark.checkpoint.dir``.
+    """The session's checkpoint folder: what ``spark.checkpoint.dir`` names, else a folder in the warehouse.
 
-    On a cluster the setting must name a folder every executor can reach, and
-    an unset one is an error.  A local-mode session (one machine, as in tests)
-    without the setting gets a fresh folder of its own.
+    Both are places that the driver and every executor can reach.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
-                "(for example on the cluster's shared file system)"
-            )
-        found = tempfile.mkdtemp(prefix="mostrador-checkpoints-")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(found)
-    return sc.getCheckpointDir() or found
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get(SETTING, None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
