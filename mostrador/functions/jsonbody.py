@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.text import PLAIN_DECIMAL_PATTERN
 
-# try_parse_json stops after the first value, so also require the text to be
-# one brace-delimited object with only JSON white space around it.
-_OBJECT_TEXT = r"\A[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+# try_parse_json stops after the first value.  The body is therefore read as
+# the first element of an array that must end with this one.
+_END = "end of body"
 
 
 def parse_object(body: Column) -> Column:
     """The body as a VARIANT when it is exactly one JSON object, else NULL."""
-    v = F.try_parse_json(body)
-    ok = body.rlike(_OBJECT_TEXT) & F.schema_of_variant(v).startswith("OBJECT")
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{_END}"]')))
+    v = F.try_variant_get(both, "$[0]", "variant")
+    ok = F.schema_of_variant(v).startswith("OBJECT") & (F.try_variant_get(both, "$[1]", "string") == _END)
     return F.when(F.coalesce(ok, F.lit(False)), v)
 
 

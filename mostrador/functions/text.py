@@ -17,6 +17,7 @@ EMAIL_PATTERN = rf"\A{NON_WHITESPACE_AT}+@{NON_WHITESPACE_AT}+\.{NON_WHITESPACE_
 
 # A plain decimal number written as text, such as "12.50" or "-3" (no
 # thousands separators, no decimal comma, no exponent).
+MOST = 2**31 - 1  # largest quantity a line can hold
 PLAIN_DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 

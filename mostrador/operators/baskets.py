@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.lineage import cut_lineage
 from mostrador.functions.ordering import position_within
+from mostrador.functions.text import MOST
 
 CART_OPS = ("add", "set", "remove", "clear")
 WISHLIST_OPS = ("add", "remove")
@@ -104,7 +105,7 @@ def carts_from_checked(checked: DataFrame) -> DataFrame:
     ).otherwise(F.col("all_adds"))
     return agg.select(
         "user_id", "product_id",
-        quantity.cast("int").alias("quantity"),
+        F.least(quantity, F.lit(MOST)).cast("int").alias("quantity"),
         F.col("first.ts").alias("created_at"),
         F.col("first.seq").alias("line_id"),
     )

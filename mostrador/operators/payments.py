@@ -327,7 +327,7 @@ ALLOCATION_BLOCK = 4096  # candidates per block of the running stock sums
 ORDER_LOG_BLOCK = 65536  # events per block of the per-order running aggregates
 
 
-def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame) -> DataFrame:
     """All-or-nothing stock allocation in rank order.
 
     ``candidates(cand, rank)``, ``lines(cand, product_id, quantity)`` and
@@ -366,7 +366,7 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
         ln = ln.withColumn("__block", F.lit(0).cast("bigint"))
     status = cut_lineage(candidates.select("cand", "rank", F.lit("U").alias("status")))
     contended_lines = ln.filter(~F.col("__free"))
-    for _ in range(max_rounds):
+    while True:  # every round decides a candidate at least
         cur = contended_lines.join(status.select("cand", "status"), "cand")
         sums = running_before(
             cur, "product_id", "rank", "__block",
@@ -393,8 +393,6 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame, max_roun
         status = cut_lineage(new_status)
         if status.filter(F.col("status") == "U").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"stock allocation did not settle within {max_rounds} rounds")
     # The short line named is the lowest product id failing against the exact stock left.
     final = contended_lines.join(status.select("cand", "status"), "cand")
     taken = running_before(

@@ -7,6 +7,7 @@ single hash partitioning of orders, line totals and payments.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -263,18 +264,9 @@ def normalise_page(page: object = None, limit: object = None) -> Page:
     def as_int(x: object) -> int | None:
         if isinstance(x, bool) or x is None:
             return None
-        if isinstance(x, int):
-            return x
-        if isinstance(x, float):
-            return int(x) if x == x and x not in (float("inf"), float("-inf")) else None
         text = str(x).strip()
-        sign = -1 if text.startswith("-") else 1
-        digits = ""
-        for ch in text.lstrip("+-"):
-            if not ch.isdigit():
-                break
-            digits += ch
-        return sign * int(digits) if digits else None
+        whole = re.fullmatch(r"([+-]?[0-9]+)(\.0+)?", text)
+        return int(whole[1]) if whole else None
 
     p = as_int(page)
     n = as_int(limit)
@@ -289,11 +281,8 @@ def paginate_per_key(rows: DataFrame, page: Page, position: str = "position") ->
 def paginate_global(rows: DataFrame, order: list[Column], page: Page, position: str = "position") -> DataFrame:
     """One page of ``rows`` in ``order``, with the global position of each row.
 
-    Only the first ``offset + limit`` rows are needed, so this is a top-k
-    (per-partition heaps, then one bounded merge) instead of a full sort.
+    Positions come from a distributed sort, so a far page costs no more than
+    the first and a page past the end is empty.
     """
-    from pyspark.sql import Window
-
-    top = rows.orderBy(*order).limit(page.offset + page.limit)
-    ranked = top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.filter(F.col(position) > page.offset)
+    ranked = global_position(rows, order, position)
+    return ranked.filter(F.col(position).between(page.offset + 1, page.offset + page.limit))

@@ -43,10 +43,15 @@ def admin_order_documents(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+# Times keep their microseconds.
+_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON = {"ignoreNullFields": "false", "timestampFormat": _MICROS, "timestampNTZFormat": _MICROS}
+
+
 def order_document_rows(spark: SparkSession, location: str) -> DataFrame:
     """id, payment_id and doc: each staff order document as JSON text, NULL fields kept."""
     docs = admin_order_documents(spark, location)
-    doc = F.to_json(F.struct(*[F.col(c) for c in docs.columns]), {"ignoreNullFields": "false"})
+    doc = F.to_json(F.struct(*[F.col(c) for c in docs.columns]), _JSON)
     return docs.select("id", "payment_id", doc.alias("doc"))
 
 

@@ -75,6 +75,11 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
+def stream_path(location: str, name: str) -> str:
+    """Where a stream reads table ``name``: as a pattern, which file streams take for folders and single files alike."""
+    return table_path(location, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan table ``name`` under ``location`` with its declared schema.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.lineage import checkpoint_dir
 from mostrador.operators import baskets
-from mostrador.sources.tables import read_table, schema_of
+from mostrador.sources.tables import read_table, schema_of, stream_path
 from mostrador.streaming.versions import VersionedTables
 
 CART_SCHEMA = "user_id bigint, product_id bigint, quantity int, created_at timestamp_ntz, line_id bigint"
@@ -59,13 +59,11 @@ def apply_cart_batch(batch: DataFrame, batch_id: int, root: str, products: DataF
 
 def start_cart_stream(
     spark: SparkSession, source: str, root: str, products: DataFrame, files_per_batch: int | None = None,
-    available_now: bool = True, file_pattern: str | None = None,
+    available_now: bool = True,
 ):
-    """Start the stream over the cart command files in folder ``source`` (optionally only
-    those matching ``file_pattern``); state and progress live under ``root``."""
+    """Start the stream over the cart command files in folder ``source``, or a single
+    file; state and progress live under ``root``."""
     reader = spark.readStream.schema(schema_of("cart_commands"))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
@@ -92,7 +90,7 @@ def replay_carts_stream_job(spark: SparkSession, location: str) -> DataFrame:
     """
     root = f"{checkpoint_dir(spark.range(0)).rstrip('/')}/mostrador-streams/carts-{uuid.uuid4().hex}"
     query = start_cart_stream(
-        spark, location, root, read_table(spark, location, "products"), file_pattern="cart_commands.parquet"
+        spark, stream_path(location, "cart_commands"), root, read_table(spark, location, "products")
     )
     query.awaitTermination()
     return current_carts(spark, root)

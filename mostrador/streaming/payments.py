@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.lineage import checkpoint_dir
 from mostrador.operators import baskets, payments
 from mostrador.sources import notifications as notes
-from mostrador.sources.tables import read_table, schema_of
+from mostrador.sources.tables import read_table, schema_of, stream_path
 from mostrador.streaming.versions import VersionedTables
 
 TABLES = ("payment_outcomes", "shop_orders", "payments", "products", "carts")
@@ -57,12 +57,10 @@ def apply_payment_batch(batch: DataFrame, batch_id: int, root: str, location: st
 
 def start_payment_stream(
     spark: SparkSession, source: str, root: str, location: str, files_per_batch: int | None = None,
-    file_pattern: str | None = None, available_now: bool = True,
+    available_now: bool = True,
 ):
     """Start reconciling the notification files in folder ``source`` against the tables at ``location``."""
     reader = spark.readStream.schema(schema_of("notifications"))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
@@ -83,7 +81,7 @@ def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None
 def reconcile_payments_stream_job(spark: SparkSession, location: str) -> DataFrame:
     """Run the payment stream over the whole webhook log once and return the outcome rows."""
     root = f"{checkpoint_dir(spark.range(0)).rstrip('/')}/mostrador-streams/payments-{uuid.uuid4().hex}"
-    query = start_payment_stream(spark, location, root, location, file_pattern="notifications.parquet")
+    query = start_payment_stream(spark, stream_path(location, "notifications"), root, location)
     query.awaitTermination()
     outcomes = current_table(spark, root, "payment_outcomes")
     if outcomes is None:
