@@ -54,78 +54,57 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     )
 
 
-def position_in_group(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position", split: bool = True
-) -> DataFrame:
-    """Add ``name``: the 1-based position of each row among rows sharing ``keys``, in ``order``.
-
-    Unlike a window partitioned by ``keys``, a key holding a large share of the
-    rows is not sorted in one task: rows are ranked by one distributed sort on
-    (keys, order) -- each key's rows are then consecutive -- and a row's
-    position is its global position minus the first position of its key.  The
-    per-key minimum combines map-side, and the join back is a plain equi-join
-    that adaptive execution can split when one key is skewed.  With ``split``
-    false (small inputs) a plain window is used.
+def position_in_group(df: DataFrame, key: str, block: Column, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based position of each row among rows with the same ``key``, in ``order``.
+
+    ``block`` must not decrease along ``order``.  Rows are ranked inside each
+    (key, block), and the number of rows in the key's earlier blocks is added,
+    so a key with a large share of the rows is spread over many tasks.
     """
-    if not split:
-        return df.withColumn(name, position_within(keys, order).cast("bigint"))
-    cols = df.columns
-    ranked = global_position(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], "__gpos")
-    first = ranked.groupBy(*keys).agg(F.min("__gpos").alias("__first"))
-    first = first.select(*[F.col(k).alias(f"__key_{k}") for k in keys], "__first")
-    cond = [ranked[k].eqNullSafe(first[f"__key_{k}"]) for k in keys]
-    return ranked.join(first, cond).select(*[ranked[c] for c in cols], (F.col("__gpos") - F.col("__first") + 1).alias(name))
+    rows = df.withColumn("__block", block)
+    sizes = rows.groupBy(key, "__block").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = F.sum("__n").over(Window.partitionBy(key).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(key, "__block", F.coalesce(earlier, F.lit(0)).alias("__offset"))
+    ranked = rows.withColumn("__rank", position_within([key, "__block"], order)).join(offsets, [key, "__block"])
+    return ranked.select(*df.columns, (F.col("__offset") + F.col("__rank")).cast("bigint").alias(name))
 
 
 _COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
 _MERGE = {"sum": lambda a, b: a + b, "max": F.greatest, "min": F.least}
+_BEFORE = (Window.unboundedPreceding, -1)
+_AFTER = (1, Window.unboundedFollowing)
+
 
+def block_of(order: str, size: int) -> Column:
+    """The block of ``size`` consecutive values that the whole number ``order`` falls into."""
+    return F.floor(F.col(order) / size).cast("bigint")
 
-def running_before(
-    df: DataFrame, key: str, order: str, block: str, aggregates: dict[str, tuple[str, Column]]
+
+def running(
+    df: DataFrame, key: str, order: str, block_size: int,
+    before: dict[str, tuple[str, Column]], after: dict[str, tuple[str, Column]] | None = None,
 ) -> DataFrame:
-    """Add, per entry ``name: (fn, value)``, ``fn`` (sum, max or min) of ``value`` over
-    the rows with the same ``key`` and a smaller ``order``.
+    """Add, per entry ``name: (fn, value)``, ``fn`` (sum, max or min) of ``value`` over the rows
+    with the same ``key`` and a smaller (``before``) or larger (``after``) whole number ``order``.
 
     Computed in two levels so that one busy key is never handled by a single
-    task: a window inside each (key, block) covers the earlier rows of the same
-    block, and a window over the per-block totals (one small row per block)
-    covers the earlier blocks.  ``block`` must not decrease as ``order`` grows.
-    A sum over no rows is 0; a max or min over no rows is NULL.
+    task: a window inside each (key, block of ``order``) covers the rows of the
+    same block, and a window over the per-block totals (one small row per
+    block) covers the other blocks.  A sum over no rows is 0; a max or min over
+    no rows is NULL.
     """
-    inner = Window.partitionBy(key, block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    out = df.select("*", *[_COMBINE[fn](v).over(inner).alias(f"__in_{n}") for n, (fn, v) in aggregates.items()])
-    totals = df.groupBy(key, block).agg(*[_COMBINE[fn](v).alias(f"__tot_{n}") for n, (fn, v) in aggregates.items()])
-    earlier = Window.partitionBy(key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    parts = [(n, fn, v, _BEFORE) for n, (fn, v) in before.items()] + [(n, fn, v, _AFTER) for n, (fn, v) in (after or {}).items()]
+    rows = df.withColumn("__block", block_of(order, block_size))
+    inner = Window.partitionBy(key, "__block").orderBy(order)
+    out = rows.select("*", *[_COMBINE[fn](v).over(inner.rangeBetween(*frame)).alias(f"__in_{n}") for n, fn, v, frame in parts])
+    totals = rows.groupBy(key, "__block").agg(*[_COMBINE[fn](v).alias(f"__tot_{n}") for n, fn, v, _ in parts])
+    blocks = Window.partitionBy(key).orderBy("__block")
     offsets = totals.select(
-        key, block, *[_COMBINE[fn](f"__tot_{n}").over(earlier).alias(f"__off_{n}") for n, (fn, _) in aggregates.items()]
+        key, "__block", *[_COMBINE[fn](f"__tot_{n}").over(blocks.rowsBetween(*frame)).alias(f"__off_{n}") for n, fn, _, frame in parts]
     )
-    out = out.join(offsets, [key, block])
     merged = []
-    for n, (fn, _) in aggregates.items():
+    for n, fn, _, _ in parts:
         a, b = F.col(f"__in_{n}"), F.col(f"__off_{n}")
         value = (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))) if fn == "sum" else _MERGE[fn](a, b)
         merged.append(value.alias(n))
-    return out.select(*[F.col(c) for c in df.columns], *merged)
-
-
-def ordered_blocks(df: DataFrame, order: Sequence[Column], block_rows: int, position: str, block: str) -> DataFrame:
-    """Number rows by ``order`` (distributed) and cut them into blocks of ``block_rows`` rows."""
-    ranked = global_position(df, order, position)
-    return ranked.withColumn(block, F.floor((F.col(position) - 1) / block_rows).cast("bigint"))
-
-
-SPLIT_CONF = "mostrador.split.minBytes"
-DEFAULT_SPLIT_MIN_BYTES = 256 * 1024 * 1024
-
-
-def worth_splitting(df: DataFrame) -> bool:
-    """Whether ``df`` is large enough for one busy key to matter.
-
-    Uses the optimizer's size estimate, which is reliable for table scans and
-    checkpointed data (pass those, not joined plans).  Below the threshold in
-    the Spark setting ``mostrador.split.minBytes`` (default 256 MB), plain
-    per-key windows are used; above it, busy keys are split over many tasks.
-    """
-    limit = int(df.sparkSession.conf.get(SPLIT_CONF, str(DEFAULT_SPLIT_MIN_BYTES)))
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >= limit
+    return out.join(offsets, [key, "__block"]).select(*[F.col(c) for c in df.columns], *merged)

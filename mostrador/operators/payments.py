@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions import jsonbody as J
 from mostrador.functions.lineage import cut_lineage
-from mostrador.functions.ordering import global_position, ordered_blocks, running_before, worth_splitting
+from mostrador.functions.ordering import global_position, running
 from mostrador.functions.text import iso_utc, trim_ws
 
 # The shop's webhook signing secret; a deployment setting that callers override.
@@ -254,14 +254,13 @@ def map_provider_status(resolved: DataFrame) -> DataFrame:
 
 
 def event_effects(
-    resolved: DataFrame, orders: DataFrame, payments: DataFrame, honor_reversals: bool = False, split: bool = False
+    resolved: DataFrame, orders: DataFrame, payments: DataFrame, honor_reversals: bool = False
 ) -> DataFrame:
     """Which resolved events take effect, folding each order's events in seq order.
 
     By default the replay guard skips a refund or chargeback of a payment it
     already applied, as the shop does; ``honor_reversals`` lets such
-    reversals through instead.  With ``split``, the running aggregates are
-    two-level over blocks of events (for large logs with busy orders).
+    reversals through instead.
 
     State that matters to the replay guard is (provider_id, locked), where
     locked means payment approved, order payment approved and order settled.
@@ -278,40 +277,26 @@ def event_effects(
     ev = resolved.filter(F.col("reason").isNull()).join(state, "order_id", "left")
     s = F.col("provider_status")
     cls = F.when(s == "approved", "L").when(s.isin(*[k for k in STATUS_MAP if k != "approved"]), "N").otherwise("U")
-    w = Window.partitionBy("order_id").orderBy("seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("__cls", cls)
     reversal = F.lit(honor_reversals) & s.isin(*REVERSAL_STATUSES)
-    if split:
-        # The same running aggregates, two-level over blocks of the orders' events,
-        # so an order with a great many notifications is not handled by one task.
-        ev = ordered_blocks(ev, [F.col("order_id"), F.col("seq")], ORDER_LOG_BLOCK, "__pos", "__blk")
-        ev = running_before(ev, "order_id", "__pos", "__blk", {"__prev": ("max", F.struct(F.col("__pos"), F.col("payment_id")))})
-        ev = ev.withColumn(
-            "__prev_pid", F.when(F.col("__prev").isNotNull(), F.col("__prev.payment_id")).otherwise(F.col("stored_provider_id"))
-        )
-    else:
-        ev = ev.withColumn("__prev_pid", F.coalesce(F.lag("payment_id").over(w), F.col("stored_provider_id")))
+    # Read six times below, so computed once.
+    ev = cut_lineage(ev)
+    ev = running(ev, "order_id", "seq", ORDER_LOG_BLOCK, {"__prev": ("max", F.struct("seq", "payment_id"))})
+    ev = ev.withColumn(
+        "__prev_pid", F.when(F.col("__prev").isNotNull(), F.col("__prev.payment_id")).otherwise(F.col("stored_provider_id"))
+    )
     ev = ev.withColumn(
         "__same_pid", F.coalesce(F.col("__prev_pid") == F.col("payment_id"), F.lit(False))
     )
     breaking = (F.col("__cls") == "N") & (~F.col("__same_pid") | reversal)
     approval = F.when(F.col("__cls") == "L", 1).otherwise(0)
-    if split:
-        ev = running_before(ev, "order_id", "__pos", "__blk", {
-            "__approvals_before": ("sum", approval), "__breaks_before": ("sum", F.when(breaking, 1).otherwise(0)),
-        })
-        # Breaks only accumulate, so their count at the last approval is the largest seen at an approval.
-        ev = running_before(ev, "order_id", "__pos", "__blk", {
-            "__at_approval": ("max", F.when(F.col("__cls") == "L", F.col("__breaks_before"))),
-        }).withColumn("__breaks_at_last_approval", F.coalesce(F.col("__at_approval"), F.lit(0)))
-    else:
-        ev = ev.withColumn("__approvals_before", F.coalesce(F.sum(approval).over(before), F.lit(0)))
-        ev = ev.withColumn("__breaks_before", F.coalesce(F.sum(F.when(breaking, 1).otherwise(0)).over(before), F.lit(0)))
-        ev = ev.withColumn(
-            "__breaks_at_last_approval",
-            F.coalesce(F.last(F.when(F.col("__cls") == "L", F.col("__breaks_before")), ignorenulls=True).over(before), F.lit(0)),
-        )
+    ev = running(ev, "order_id", "seq", ORDER_LOG_BLOCK, {
+        "__approvals_before": ("sum", approval), "__breaks_before": ("sum", F.when(breaking, 1).otherwise(0)),
+    })
+    # Breaks only accumulate, so their count at the last approval is the largest seen at an approval.
+    ev = running(ev, "order_id", "seq", ORDER_LOG_BLOCK, {
+        "__at_approval": ("max", F.when(F.col("__cls") == "L", F.col("__breaks_before"))),
+    }).withColumn("__breaks_at_last_approval", F.coalesce(F.col("__at_approval"), F.lit(0)))
     locked_before = ((F.col("__approvals_before") > 0) | F.col("stored_locked")) & (
         F.col("__breaks_before") == F.col("__breaks_at_last_approval")
     )
@@ -323,8 +308,8 @@ def event_effects(
     )
 
 
-ALLOCATION_BLOCK = 4096  # candidates per block of the running stock sums
-ORDER_LOG_BLOCK = 65536  # events per block of the per-order running aggregates
+ALLOCATION_BLOCK = 4096  # ranks per block of the running stock sums
+ORDER_LOG_BLOCK = 65536  # seq numbers per block of the per-order running aggregates
 
 
 def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame) -> DataFrame:
@@ -343,14 +328,12 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame) -> DataF
     short.  The earliest undecided candidate is always decided, so the rounds
     end; in practice a handful suffice.  Products whose total demand fits their
     stock never constrain anyone and are settled in the first round.  The
-    running sums are two-level (:func:`running_before`) over blocks of
+    running sums are two-level (:func:`running`) over blocks of
     candidates, so a best-selling product is spread over many tasks, and each
     round is checkpointed to keep the plan short.
 
     Returns ``(cand, rank, accepted, short_product_id)``.
     """
-    from mostrador.functions.ordering import global_position
-
     st = stock.select("product_id", F.coalesce(F.col("stock"), F.lit(0)).cast("bigint").alias("__stock"))
     ln = lines.join(candidates.select("cand", "rank"), "cand").join(st, "product_id").select(
         "cand", "rank", "product_id", F.col("quantity").cast("bigint").alias("q"), "__stock"
@@ -358,18 +341,12 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame) -> DataF
     demand = ln.groupBy("product_id").agg(F.sum("q").alias("__demand"))
     # Lines on products that never run short fit whatever happens before them.
     ln = cut_lineage(ln.join(demand, "product_id").withColumn("__free", F.col("__demand") <= F.col("__stock")).drop("__demand"))
-    if worth_splitting(ln):
-        dense = global_position(candidates.select("cand", "rank"), [F.col("rank"), F.col("cand")], "__pos")
-        blocks = dense.select("cand", F.floor((F.col("__pos") - 1) / ALLOCATION_BLOCK).cast("bigint").alias("__block"))
-        ln = cut_lineage(ln.join(blocks, "cand"))
-    else:
-        ln = ln.withColumn("__block", F.lit(0).cast("bigint"))
     status = cut_lineage(candidates.select("cand", "rank", F.lit("U").alias("status")))
     contended_lines = ln.filter(~F.col("__free"))
     while True:  # every round decides a candidate at least
         cur = contended_lines.join(status.select("cand", "status"), "cand")
-        sums = running_before(
-            cur, "product_id", "rank", "__block",
+        sums = running(
+            cur, "product_id", "rank", ALLOCATION_BLOCK,
             {
                 "__lo": ("sum", F.when(F.col("status") == "A", F.col("q")).otherwise(0)),
                 "__hi": ("sum", F.when(F.col("status") != "R", F.col("q")).otherwise(0)),
@@ -395,8 +372,8 @@ def allocate(candidates: DataFrame, lines: DataFrame, stock: DataFrame) -> DataF
             break
     # The short line named is the lowest product id failing against the exact stock left.
     final = contended_lines.join(status.select("cand", "status"), "cand")
-    taken = running_before(
-        final, "product_id", "rank", "__block", {"__before": ("sum", F.when(F.col("status") == "A", F.col("q")).otherwise(0))}
+    taken = running(
+        final, "product_id", "rank", ALLOCATION_BLOCK, {"__before": ("sum", F.when(F.col("status") == "A", F.col("q")).otherwise(0))}
     )
     short = (
         taken.filter((F.col("status") == "R") & (F.col("q") > F.col("__stock") - F.col("__before")))
@@ -431,8 +408,6 @@ def order_lines_for_stock(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def pending_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """pending_payment orders with at least one stock line, ranked by created_at then id."""
-    from mostrador.functions.ordering import global_position
-
     has_lines = lines.select("order_id").distinct()
     pending = orders.filter(F.col("status") == "pending_payment").select(F.col("id").alias("order_id"), "created_at")
     pending = pending.join(has_lines, "order_id", "left_semi")
@@ -580,10 +555,9 @@ def reconcile(
     """Verify, resolve and apply the webhook log to orders, payments and stock."""
     # Parsed and verified once: the log feeds the events and the refusal rows.
     verified = cut_lineage(verify_notifications(parsed, secret))
-    split = worth_splitting(verified)
     extracted = extract_payment_events(verified)
     resolved = resolve_events(extracted, provider, orders, payments)
-    effects = cut_lineage(event_effects(resolved, orders, payments, honor_reversals, split))
+    effects = cut_lineage(event_effects(resolved, orders, payments, honor_reversals))
 
     # Stock: applied approvals, in arrival order across all orders.
     stock_lines = order_lines_for_stock(items, products)
@@ -607,20 +581,14 @@ def reconcile(
     new_order_pstatus = F.when(applied & (k != "U"), _mapped(2, s))
     new_pay_status = F.when(applied & (k != "U"), _mapped(0, s))
     fx = fx.withColumn("__new_status", new_order_status).withColumn("__new_pstatus", new_order_pstatus)
-    if split:
-        # The latest status set up to each event, two-level over blocks of the orders' events.
-        fx = ordered_blocks(fx, [F.col("order_id"), F.col("seq")], ORDER_LOG_BLOCK, "__pos", "__blk")
-        latest = {
-            f"__prev_{c}": ("max", F.when(F.col(c).isNotNull(), F.struct(F.col("__pos"), F.col(c).alias("v"))))
-            for c in ("__new_status", "__new_pstatus")
-        }
-        fx = running_before(fx, "order_id", "__pos", "__blk", latest)
-        status_upto = F.coalesce(F.col("__new_status"), F.col("__prev___new_status.v"))
-        pstatus_upto = F.coalesce(F.col("__new_pstatus"), F.col("__prev___new_pstatus.v"))
-    else:
-        w_upto = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        status_upto = F.last("__new_status", ignorenulls=True).over(w_upto)
-        pstatus_upto = F.last("__new_pstatus", ignorenulls=True).over(w_upto)
+    # The latest status set up to each event.
+    latest = {
+        f"__prev_{c}": ("max", F.when(F.col(c).isNotNull(), F.struct(F.col("seq"), F.col(c).alias("v"))))
+        for c in ("__new_status", "__new_pstatus")
+    }
+    fx = running(fx, "order_id", "seq", ORDER_LOG_BLOCK, latest)
+    status_upto = F.coalesce(F.col("__new_status"), F.col("__prev___new_status.v"))
+    pstatus_upto = F.coalesce(F.col("__new_pstatus"), F.col("__prev___new_pstatus.v"))
     fx = fx.withColumn("order_status", F.coalesce(status_upto, F.col("stored_status"))).withColumn(
         "order_payment_status", F.coalesce(pstatus_upto, F.col("stored_payment_status"))
     )

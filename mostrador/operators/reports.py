@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.ordering import global_position, position_in_group, worth_splitting
+from mostrador.functions.ordering import global_position, position_in_group
 
 CLOSED_STATUSES = ("delivered", "cancelled")
 DEFAULT_PAGE_SIZE = 20
@@ -85,7 +85,9 @@ def order_history(orders: DataFrame, items: DataFrame, payments: DataFrame) -> D
         "payment_method", "payment_local_status", "provider_id", "provider_reference", "provider_status",
         "provider_status_detail", "payment_amount",
     )
-    return position_in_group(rows, ["user_id"], newest_first(), split=worth_splitting(orders))
+    # Days from the newest back; orders without a time come last.
+    day = F.coalesce(-F.unix_date(F.col("created_at").cast("date")), F.lit(2**31 - 1))
+    return position_in_group(rows, "user_id", day, newest_first())
 
 
 def open_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:

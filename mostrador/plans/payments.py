@@ -79,6 +79,14 @@ def settle_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     return payments.settle_approvals(alloc, orders, items, products, pays, cart)
 
 
+def write_settlement(spark: SparkSession, location: str, out: str) -> None:
+    """Whole stock job: write the stock changes and the settled products, carts, orders and payments."""
+    settled = settle_tables(spark, location)
+    for name, table in (("stock_changes", "stock_changes"), ("products", "products"), ("carts", "carts"),
+                        ("orders", "shop_orders"), ("payments", "payments")):
+        write_table(settled[name], out, table)
+
+
 def reconciliation(spark: SparkSession, location: str) -> payments.Reconciliation:
     return payments.reconcile(
         _fields(spark, location),

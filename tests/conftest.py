@@ -52,13 +52,3 @@ def sf_mid() -> str:
 def odd_dir() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(data_root(), "odd")
-
-
-@pytest.fixture
-def force_split(spark):
-    """Make every job split busy keys, whatever the input size."""
-    from mostrador.functions.ordering import SPLIT_CONF
-
-    spark.conf.set(SPLIT_CONF, "0")
-    yield
-    spark.conf.unset(SPLIT_CONF)

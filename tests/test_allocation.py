@@ -28,11 +28,9 @@ def _case(seed: int, n_cands: int, n_products: int):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("split", [True, False])
-def test_random_allocations_match_sequential_rule(spark, monkeypatch, seed, split, request):
-    if split:
-        request.getfixturevalue("force_split")
-    monkeypatch.setattr(payments, "ALLOCATION_BLOCK", 3)
+@pytest.mark.parametrize("block", [30, 10**6])
+def test_random_allocations_match_sequential_rule(spark, monkeypatch, seed, block):
+    monkeypatch.setattr(payments, "ALLOCATION_BLOCK", block)
     stock, lines, rank = _case(seed, 60, 6)
     cands = spark.createDataFrame([(c, r * 10) for c, r in rank.items()], "cand bigint, rank bigint")
     line_df = spark.createDataFrame(

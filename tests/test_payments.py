@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mostrador.operators import payments
 from mostrador.plans import payments as plans
+from mostrador.sources.tables import read_table
 from tests import models
 
 SECRET = b"shop-webhook-secret-2f9c"
@@ -48,8 +49,8 @@ def test_allocation_matches_sequential_rule(spark, location):
     assert got == expected
     assert [r.order_id for r in sorted(rows, key=lambda r: r.rank)] == order
     changes = {r.product_id: r.stock_after for r in plans.settle_approvals_job(spark, location).collect()}
-    for pid, after in changes.items():
-        assert final_stock[pid] == after
+    stored = {r.id: r.stock or 0 for r in read_table(spark, location, "products").collect()}
+    assert changes == {pid: left for pid, left in final_stock.items() if left != stored[pid]}
 
 
 def test_reconciliation_matches_sequential_handler(spark, location):
@@ -69,7 +70,7 @@ def test_stock_never_negative_after_allocation(spark, sf_mid):
     assert rec.products.filter(F.col("stock") < 0).count() == 0
 
 
-def test_split_guard_matches_sequential_handler(spark, sf_mid, monkeypatch, force_split):
+def test_small_blocks_match_sequential_handler(spark, sf_mid, monkeypatch):
     # Tiny blocks make each order's events span many blocks of the running aggregates.
     monkeypatch.setattr(payments, "ORDER_LOG_BLOCK", 3)
     test_reconciliation_matches_sequential_handler(spark, sf_mid)

@@ -9,7 +9,7 @@ from mostrador.operators import payments
 T = datetime.datetime(2025, 1, 1)
 
 
-def _effects(spark, events, honor=False, split=False):
+def _effects(spark, events, honor=False):
     orders = spark.createDataFrame(
         [(1, "preparing", "approved")], "id bigint, status string, payment_status string"
     )
@@ -19,7 +19,7 @@ def _effects(spark, events, honor=False, split=False):
         "seq bigint, received_at timestamp_ntz, order_id bigint, payment_id string, local_payment_id bigint, "
         "provider_status string, provider_status_detail string, provider_payload string, reason string",
     )
-    rows = payments.event_effects(resolved, orders, pays, honor_reversals=honor, split=split).collect()
+    rows = payments.event_effects(resolved, orders, pays, honor_reversals=honor).collect()
     return {r.seq: r.skipped for r in rows}
 
 
@@ -39,8 +39,9 @@ def test_unmapped_event_moves_the_lock_to_its_payment(spark):
     assert got == {1: False, 2: True, 3: False}
 
 
-def test_split_guard_gives_the_same_skips(spark, monkeypatch):
-    monkeypatch.setattr(payments, "ORDER_LOG_BLOCK", 2)
+def test_small_blocks_give_the_same_skips(spark, monkeypatch):
     events = [(1, "pay-A", "approved"), (2, "pay-A", "refunded"), (3, "pay-B", "authorized"), (4, "pay-B", "approved"),
               (5, "pay-B", "pending"), (6, "pay-C", "pending"), (7, "pay-C", "approved"), (8, "pay-C", "approved")]
-    assert _effects(spark, events, split=True) == _effects(spark, events)
+    whole = _effects(spark, events)
+    monkeypatch.setattr(payments, "ORDER_LOG_BLOCK", 2)
+    assert _effects(spark, events) == whole

@@ -52,9 +52,3 @@ def test_dossier_lines_and_empty_orders(spark, sf_mid):
         assert len(r["items"]) == counts.get(oid, 0)
         pids = [(e["product_id"] is None, e["product_id"] or 0, e["id"]) for e in r["items"]]
         assert pids == sorted(pids)
-
-
-def test_split_numbering_equals_window_numbering(spark, sf_mid, force_split):
-    from tests.helpers import assert_same_rows
-
-    assert_same_rows(plans.order_history_job(spark, sf_mid), plans.ORDER_HISTORY_SQL, sf_mid)
