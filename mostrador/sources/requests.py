@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions import jsonbody as J
+from mostrador.functions.lineage import cut_lineage
 
 ROUTES = (
     "signup", "resend_verification", "verify_email", "update_profile", "set_role", "google_login",
@@ -55,6 +56,11 @@ def parse_requests(log: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(log: DataFrame, *routes: str) -> DataFrame:
+    """The parsed requests of ``routes`` (every route if none is named), materialised for jobs that take several views of them."""
+    return cut_lineage(parse_requests(log.filter(F.col("route").isin(*routes)) if routes else log).drop("body", "fields"))
+
+
 def parse_api_requests(log: DataFrame) -> DataFrame:
     """One row per request: parsed, fields and quarantine reason; other columns as logged."""
     return parse_requests(log).select("seq", "ts", "route", "user_id", "target_id", "parsed", "fields", "reason")
