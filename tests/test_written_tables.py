@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mostrador.plans import accounts, payments, quality
 from mostrador.sources.tables import read_table
+from tests import models
 
 
 def test_settled_tables_agree_with_each_other(spark, sf_small, tmp_path):
@@ -25,13 +26,15 @@ def test_settled_tables_agree_with_each_other(spark, sf_small, tmp_path):
     assert not buyers & {r.user_id for r in spark.read.parquet(f"{out}/carts.parquet").collect()}
 
 
-def test_written_verification_tokens_can_be_redeemed_later(spark, sf_small, tmp_path):
-    accounts.write_accounts(spark, sf_small, str(tmp_path))
+def test_written_verification_tokens_can_be_redeemed_later(spark, sf_mid, tmp_path):
+    accounts.write_accounts(spark, sf_mid, str(tmp_path))
     tokens = read_table(spark, str(tmp_path), "email_verifications").collect()
-    sent = read_table(spark, sf_small, "api_requests").where(F.col("route").isin("signup", "resend_verification"))
+    sent = read_table(spark, sf_mid, "api_requests").where(F.col("route").isin("signup", "resend_verification"))
     texts = {t for (t,) in sent.select(F.get_json_object("body", "$.token")).collect() if t}
     assert tokens and {t.token for t in tokens} <= texts | {None}
-    assert any(t.used for t in tokens) and any(t.token for t in tokens)
+    outcomes, _ = models.accounts_sequential(sf_mid, accounts.ACCOUNT_ROUTES)
+    redeemed = {o[1] for o in outcomes.values() if isinstance(o, tuple) and o[0] is None}
+    assert redeemed and {t.id for t in tokens if t.used} == redeemed
 
 
 def test_written_order_documents_keep_their_times(spark, sf_small, tmp_path):
