@@ -60,7 +60,7 @@ KINDS = [
     Kind(
         "ip",
         re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
-        lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")),
+        lambda s: all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in s.split("."))),
         0.6,
         _words("address", "host", "server", r"\bip\b"),
     ),

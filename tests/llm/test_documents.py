@@ -101,6 +101,7 @@ def test_personal_data_spans():
     assert [x[0] for x in personal_data.find("GB82 WEST 1234 5698 7654 32")] == ["iban"]
     assert personal_data.find("GB82 WEST 1234 5698 7654 33") == []
     assert personal_data.find("a" * 100_000 + "@") == []
+    assert [x[0] for x in personal_data.find("0" * 10_000 + ".0.0.1, " + "1" * 10_000 + ".0.0.1")] == ["ip"]
 
 
 def test_fingerprints_follow_the_text(docs, none):
