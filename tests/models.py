@@ -683,10 +683,24 @@ def accounts_sequential(loc, routes, tokens_verify=True):
     return out, users
 
 
-def timeline_sequential(loc, secret: bytes):
+def stock_edits(loc):
+    """(seq, product, stock) of every accepted catalog request that sets a stock."""
+    _, outcome = catalog_sequential(loc)
+    edits = []
+    for r in table(loc, "api_requests").itertuples():
+        if r.seq in outcome and outcome[r.seq] is None:
+            b = parse_object(none(r.body))
+            if r.route == "product_create" or "stock" in b:
+                product = b["id"] if r.route == "product_create" else r.target_id
+                edits.append((r.seq, int(product), integer(b["stock"]) or 0 if b.get("stock") is not None else 0))
+    return edits
+
+
+def timeline_sequential(loc, secret: bytes, edits=(), final_stock=None):
     """Checkouts, payment events and staff actions applied one at a time in seq order.
 
-    Returns the timeline rows {(order_id, seq): (source, status, payment_status)}.
+    ``edits`` set a product's stock on the way (seq, product, stock); the stock
+    left at the end goes to the dict ``final_stock``.  Returns the timeline rows {(order_id, seq): (source, status, payment_status)}.
     """
     orders = {}
     for r in table(loc, "shop_orders").itertuples():
@@ -700,7 +714,7 @@ def timeline_sequential(loc, secret: bytes):
     judged = checkouts_sequential(loc)
     co = reqs[reqs.op == "checkout"]
     carts = cart_states_before(loc, [(r.seq, r.user_id) for r in co.itertuples()])
-    steps = []
+    steps = [(seq, "stock", (product, left)) for seq, product, left in edits]
     for r in co.itertuples():
         ch, _, _, reason = judged[r.seq]
         if reason is None:
@@ -727,6 +741,9 @@ def timeline_sequential(loc, secret: bytes):
     steps.sort(key=lambda s: s[0])
     rows = {}
     for seq, kind, data in steps:
+        if kind == "stock":
+            stock[data[0]] = data[1]
+            continue
         if kind == "create":
             oid, ch, cart = data
             orders[oid] = {"status": "pending_payment", "pstatus": "pending", "channel": ch}
@@ -783,4 +800,6 @@ def timeline_sequential(loc, secret: bytes):
                 o["status"] = "delivered"
         if (o["status"], o["pstatus"]) != before:
             rows[(oid, seq)] = ("staff", o["status"], o["pstatus"])
+    if final_stock is not None:
+        final_stock.update(stock)
     return rows
