@@ -2,7 +2,8 @@
 
 A rolling hash of the last ``WINDOW`` bytes decides where a text is cut, so an
 edit moves only the cuts around it.  Each chunk gives one character.  The
-chunk size is a power of two that yields up to 64 characters; the fingerprint
+chunk size is a power of two that yields up to 64 characters, and at least 32
+where the text has so many cuts at any size; the fingerprint
 also has the signatures at twice and four times that size, so texts whose chunk
 sizes differ by up to two steps can still be compared:
 ``size:signature:signature:signature``.
@@ -46,12 +47,14 @@ def fingerprints(column: pa.Array) -> list[str]:
                 step *= 2
             # Cuts at a size are also cuts at half that size.
             part = rolling[low:high]
-            cuts = np.flatnonzero((part & np.uint64(step // 2 - 1 if step > 1 else 0)) == 0)
-            coarse = cuts[(part[cuts] & np.uint64(step - 1)) == 0]
-            if step > 1 and len(coarse) < LONGEST // 2:
+            fine = np.flatnonzero((part & np.uint64(step // 2 - 1 if step > 1 else 0)) == 0)
+            cuts = fine[(part[fine] & np.uint64(step - 1)) == 0]
+            if step > 1 and len(cuts) < LONGEST // 2:
+                step, cuts = step // 2, fine
+            # Texts that repeat themselves have few distinct windows, so cuts may be missing at several sizes.
+            while step > 1 and len(cuts) < LONGEST // 2:
                 step //= 2
-            else:
-                cuts = coarse
+                cuts = np.flatnonzero((part & np.uint64(step - 1)) == 0)
             found = [cuts[(part[cuts] & np.uint64((step << i) - 1)) == 0] for i in range(SIZES)]
             out.append(":".join([str(step), *(_signature(texts, low, high, x) for x in found)]))
     return out

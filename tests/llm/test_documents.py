@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from mostrador.llm import byte_pairs, fingerprints, host_rules, languages, near_duplicates, personal_data, repeated_lines, site_quality, source_mix, toxicity
@@ -113,6 +114,17 @@ def test_fingerprints_follow_the_text(docs, none):
     assert fingerprints.edit_robustness(none).count() == 0
 
 
+def test_fingerprints_of_repeated_passages_survive_an_edit():
+    rng = random.Random(3)
+    for _ in range(20):
+        text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)) * 300
+        edited = text[:40_000] + "#" + text[40_001:]
+        a, b = fingerprints.fingerprints(pa.array([text, edited]))
+        assert len(a.split(":")[1]) >= 32
+        # Runs of one letter count as three, which leaves five letters; the last stands for the edited rest.
+        assert fingerprints.likeness(a, b) >= 0.8
+
+
 def test_host_rules_equal_plain_counts(docs, rows):
     want = Counter()
     for r in rows:
