@@ -1,9 +1,11 @@
 """Find personal data and credentials in texts.
 
 Patterns propose spans, validators (ranges, digit counts, the Luhn and mod-97
-checksums) confirm them, and words just before a span adjust its score.  Mail
-and network addresses, cards and international phone numbers stand on their
-own; the other kinds need a checksum, a known prefix or a telling word nearby.
+checksums) confirm them, and words beside a span adjust its score.  In a list,
+such a word counts for all entries that stand close together, in a table for
+the column it heads.  Mail and network addresses, cards and international phone
+numbers stand on their own; the other kinds need a checksum, a known prefix or
+a telling word.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-NEARBY = 32  # characters before a span that are searched for context words
+NEARBY = 32  # characters on each side of a span that are searched for context words
 ACCEPTED = 0.5
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
@@ -39,7 +41,7 @@ def mod_97(account: str) -> bool:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of span: ``score`` once confirmed, ``near`` more with a context word before it."""
+    """A kind of span: ``score`` once confirmed, ``near`` more with a context word beside it."""
 
     name: str
     pattern: re.Pattern[str]
@@ -89,7 +91,7 @@ KINDS = [
     Kind("access_key", re.compile(r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"), lambda s: True, 0.8, _words("key"), 0.2),
     Kind(
         "secret",
-        re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9]{16,64}(?![A-Za-z0-9])"),
+        re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9]{16,}(?![A-Za-z0-9])"),
         lambda s: bool(re.search("[0-9]", s) and re.search("[A-Za-z]", s)),
         0.2,
         _words("password", "passwd", "token", "secret", "api.?key"),
@@ -106,6 +108,7 @@ KINDS = [
 BASE = ("email", "ip", "card", "phone")
 ORDER = {name: i for i, name in enumerate(("email", *(k.name for k in KINDS)))}
 _ANY = re.compile("[0-9@]|AKIA")
+_SEPARATOR = re.compile("[,;|\t]")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -123,17 +126,51 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _headed(text: str, kind: Kind, spans: list[tuple[int, int]]) -> Iterator[bool]:
+    """Whether each span is in a table column with a context word in its header.
+
+    Successive lines with equally many cells are a table, the first one its header.
+    """
+    waiting, begin, heads = iter(spans), 0, []
+    span = next(waiting, None)
+    for line in text.split("\n"):
+        cells = _SEPARATOR.split(line)
+        if len(cells) != len(heads):
+            heads = cells
+        end = begin
+        for head, cell in zip(heads, cells):
+            end += len(cell) + 1
+            while span and span[0] < end:
+                yield 1 < len(cells) and len(head) <= NEARBY and bool(kind.context.search(head))
+                span = next(waiting, None)
+        begin += len(line) + 1
+        if not span:
+            return
+
+
+def _in_context(text: str, kind: Kind, spans: list[tuple[int, int]]) -> list[bool]:
+    """Whether each span has a context word beside it or above its column, or a close neighbour in context."""
+    near = [
+        bool(kind.context.search(text, max(0, start - NEARBY), start) or kind.context.search(text, end, end + NEARBY)) for start, end in spans
+    ]
+    if not all(near):
+        near = [a or b for a, b in zip(near, _headed(text, kind, spans), strict=True)]
+    for i in range(1, len(spans)):
+        near[i] = near[i] or near[i - 1] and spans[i][0] - spans[i - 1][1] <= NEARBY
+    for i in reversed(range(1, len(spans))):
+        near[i - 1] = near[i - 1] or near[i] and spans[i][0] - spans[i - 1][1] <= NEARBY
+    return near
+
+
 def find(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of every accepted span, by start and then kind; positions count characters."""
     if not _ANY.search(text):
         return []
     found = [("email", start, end, 1.0) for start, end in _emails(text)]
     for kind in KINDS:
-        for match in kind.pattern.finditer(text):
-            start, end = match.span()
-            if not kind.confirm(match[0]):
-                continue
-            score = kind.score + kind.near * bool(kind.context.search(text, max(0, start - NEARBY), start))
+        spans = [match.span() for match in kind.pattern.finditer(text) if kind.confirm(match[0])]
+        for (start, end), near in zip(spans, _in_context(text, kind, spans)):
+            score = kind.score + kind.near * near
             if score >= ACCEPTED:
                 found.append((kind.name, start, end, round(score, 2)))
     return sorted(found, key=lambda x: (x[1], ORDER[x[0]]))

@@ -105,6 +105,20 @@ def test_personal_data_spans():
     assert [x[0] for x in personal_data.find("0" * 10_000 + ".0.0.1, " + "1" * 10_000 + ".0.0.1")] == ["ip"]
 
 
+def test_personal_data_context_on_both_sides_and_along_lists():
+    """All numbers and secrets are made up for the test."""
+    kinds = lambda text: [x[0] for x in personal_data.find(text)]
+    assert kinds("123-45-6789 (SSN)") == ["national_id"]
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]
+    assert kinds("SSN: " + ", ".join(numbers)) == ["national_id"] * 20
+    assert kinds(", ".join(numbers) + " are their SSNs") == ["national_id"] * 20
+    assert kinds("name,ssn\n" + "\n".join(f"Ann,{n}" for n in numbers)) == ["national_id"] * 20
+    wide = "\n".join(f"Ann,{n},{'some long remark ' * 5}" for n in numbers)
+    assert kinds("name,ssn,remark\n" + wide) == ["national_id"] * 20
+    assert kinds("name,part,remark\n" + wide) == kinds(", ".join(numbers)) == []
+    assert kinds("token " + "0a" * 64) == ["secret"]
+
+
 def test_fingerprints_follow_the_text(docs, none):
     got = {r.doc_id: r for r in fingerprints.edit_robustness(docs).collect()}
     assert fingerprints.likeness(got[0].fingerprint, got[0].fingerprint) == 1
