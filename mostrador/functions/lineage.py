@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 SETTING = "spark.checkpoint.dir"
@@ -29,3 +31,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table into the shared checkpoint folder and return a scan of it.
+
+    Like a checkpoint it survives lost executors.  Unlike one it is compressed,
+    read by column, and of known size, so that Spark can choose how to join it.
+    """
+    path = f"{checkpoint_dir(df)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
