@@ -2,17 +2,22 @@
 
 Each function takes the session and the folder that holds ``documents.parquet``
 (and ``labels.parquet``, where something is learned) and returns one row per
-document.
+document, unless it says otherwise.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.llm import byte_pairs, fingerprints, host_rules, languages, near_duplicates, personal_data, repeated_lines, site_quality, source_mix, toxicity
+from mostrador.functions.lineage import checkpoint_dir
+from mostrador.llm import (
+    archives, byte_pairs, fingerprints, host_rules, infilling, languages, near_duplicates, personal_data, repeated_lines,
+    site_quality, source_mix, source_terms, toxicity,
+)
 from mostrador.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -96,3 +101,26 @@ def identify_languages(spark: SparkSession, location: str) -> DataFrame:
     labels = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
     predicted = languages.predict_languages(docs, languages.train(docs, labels))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archive_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write all web pages to archives without repeated payloads, and list the records read back from there."""
+    pages = spark.read.parquet(table_path(location, "pages"))
+    folder = f"{checkpoint_dir(pages)}/archives-{uuid.uuid4()}"
+    archives.write_archives(pages, folder)
+    found = archives.read_archives(spark, folder)
+    intact = F.when(F.col("payload").isNotNull(), archives.sha1_base32(F.col("payload")) == F.col("payload_digest"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", intact.alias("intact"))
+
+
+def rewrite_for_infilling(spark: SparkSession, location: str) -> DataFrame:
+    """Half of all texts with their middle moved to the end: digests of the outputs and of what they restore to."""
+    docs = documents(spark, location).select("doc_id", "text")
+    rewritten = infilling.fill_in_middle(docs).withColumn("output_sha256", F.sha2("text", 256))
+    restored = infilling.restore_texts(rewritten).withColumn("restored_sha256", F.sha2("text", 256))
+    return restored.withColumnRenamed("n_units", "n").select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def compare_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one apart (several rows per source)."""
+    return source_terms.audit_sources(documents(spark, location))
