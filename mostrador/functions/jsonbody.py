@@ -8,7 +8,7 @@ string, number, boolean, object or array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import PLAIN_DECIMAL_PATTERN
@@ -18,29 +18,22 @@ from mostrador.functions.text import PLAIN_DECIMAL_PATTERN
 _END = "end of body"
 
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read objects whose keys repeat, at any depth, with the last value of each key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_object(body: Column) -> Column:
     """The body as a VARIANT when it is exactly one JSON object, else NULL.
 
-    Of a repeated top-level key, the last value counts.
+    Needs :func:`keep_last_of_repeated_keys`; otherwise an object whose keys
+    repeat counts as invalid.
     """
     both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{_END}"]')))
-    v = F.try_variant_get(both, "$[0]", "variant")
-    ok = F.schema_of_variant(v).startswith("OBJECT") & (F.try_variant_get(both, "$[1]", "string") == _END)
-    return F.when(F.coalesce(ok, F.lit(False)), v).otherwise(_with_repeated_keys(body))
-
-
-def _with_repeated_keys(body: Column) -> Column:
-    """An object whose keys repeat, which no VARIANT can hold, as a VARIANT of its last values; else NULL."""
-    marked = F.concat(F.lit("["), body, F.lit(f', {{"{_END}": 0}}]'))
-    parts = F.from_json(marked, "array<map<string,variant>>", _STRICT)
-    entries = F.map_entries(F.get(parts, F.lit(0)))
-    keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
-    last = F.transform(keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"])
-    whole = (F.size(parts) == 2) & F.array_contains(F.map_keys(F.get(parts, F.lit(1))), _END) & (F.size(keys) < F.size(entries))
-    return F.when(whole, F.to_variant_object(F.map_from_arrays(keys, last)))
+    at = lambda i, kind: F.try_variant_get(both, f"$[{i}]", kind)
+    v = at(0, "variant")
+    whole = F.schema_of_variant(v).startswith("OBJECT") & (at(1, "string") == _END) & at(2, "variant").isNull()
+    return F.when(whole, v)
 
 
 def object_keys(v: Column) -> Column:

@@ -45,6 +45,7 @@ ROUTE_FIELDS = {
 def parse_requests(log: DataFrame) -> DataFrame:
     """The log with ``body_v`` (the body as a VARIANT object, or NULL), ``parsed``,
     ``fields`` (sorted top-level keys) and ``reason``."""
+    J.keep_last_of_repeated_keys(log.sparkSession)
     v = J.parse_object(F.col("body"))
     rows = log.withColumn("body_v", v)
     parsed = F.col("body_v").isNotNull()

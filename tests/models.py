@@ -553,8 +553,8 @@ def quotes_sequential(loc):
     return out
 
 
-def accounts_sequential(loc, routes, tokens_verify=True):
-    """Account requests one at a time.  Returns (per-seq results, users by id)."""
+def accounts_sequential(loc, routes, tokens_verify=True, with_tokens=False):
+    """Account requests one at a time.  Returns (per-seq results, users by id[, tokens])."""
     from datetime import timedelta
 
     users = {}
@@ -614,7 +614,7 @@ def accounts_sequential(loc, routes, tokens_verify=True):
             if not match:
                 out[seq] = ("invalid_token", None)
                 continue
-            k = match[-1]
+            k = next((k for k in match if not k["used"]), match[-1])
             if k["used"]:
                 out[seq] = ("already_used", k["id"])
             elif ts > k["expires"]:
@@ -680,7 +680,7 @@ def accounts_sequential(loc, routes, tokens_verify=True):
                 name = " ".join(p for p in (b.get("given_name"), b.get("family_name")) if p is not None).strip(JS_SPACE)
                 u.update(name=name, avatar_url=b.get("picture"), verificado=True, updated_at=ts, _other=True)
                 out[seq] = "synced"
-    return out, users
+    return (out, users, tokens) if with_tokens else (out, users)
 
 
 def stock_edits(loc):

@@ -25,7 +25,8 @@ def test_matches_sql(spark, sf_mid, odd_dir, which, job, sql):
 def test_strict_object_bodies(spark):
     # Made-up request bodies, some deliberately broken.
     bodies = ['{"a":1}', '{"a":1} x', '{"a":', "[1,2]", '"s"', "3", None, ' {"b": null} ', "{}",
-              '{"a":1} {"b":2}', '{"a":1}}', '{"a":1} ,{}', '{"b":0,"a":1,"a":[2]}', '{"a":1,"a":2} x', '{"a":1,"a":2},{}', "{'a':1,'a':2}"]
+              '{"a":1} {"b":2}', '{"a":1}}', '{"a":1} ,{}', '{"b":0,"a":1,"a":[2]}', '{"a":1,"a":2} x', '{"a":1,"a":2},{}', "{'a':1,'a':2}",
+              '{"a":1,"x":{"b":1,"b":2}}', '{"a":1}, "end of body"', '{"a":[{"b":1,"b":2}],"a":3}']
     df = spark.createDataFrame(
         [(i, None, "signup", None, None, b) for i, b in enumerate(bodies)],
         "seq bigint, ts timestamp_ntz, route string, user_id bigint, target_id bigint, body string",
@@ -36,6 +37,7 @@ def test_strict_object_bodies(spark):
         5: (False, None), 6: (False, None), 7: (True, ["b"]), 8: (True, []),
         9: (False, None), 10: (False, None), 11: (False, None), 12: (True, ["a", "b"]), 13: (False, None),
         14: (False, None), 15: (False, None),
+        16: (True, ["a", "x"]), 17: (False, None), 18: (True, ["a"]),
     }
 
 
