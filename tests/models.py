@@ -408,12 +408,17 @@ def discount(p, o):
     return int(math.floor(100.0 * (1.0 - float(p) / float(o)) + 0.5))
 
 
-def catalog_sequential(loc):
-    """Products after creates and updates in seq order: id -> (row dict, origin, changes)."""
+def catalog_sequential(loc, versions=None):
+    """Products after creates and updates in seq order: id -> (row dict, origin, changes).
+
+    A list given as ``versions`` receives (seq, request ts, row) for every state.
+    """
     prods = {}
     for r in table(loc, "products").itertuples(index=False):
         row = {k: none(v) if not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") else list(v) for k, v in r._asdict().items()}
         prods[int(row["id"])] = [row, "stored", 0]
+        if versions is not None:
+            versions.append((None, None, dict(row)))
     cats = set(int(i) for i in table(loc, "categories")["id"])
     reqs = table(loc, "api_requests").sort_values("seq")
     outcome = {}
@@ -452,6 +457,8 @@ def catalog_sequential(loc):
                     "updated_at": r.ts, "description": js_trim(b.get("description")), "brand": js_trim(b.get("brand")),
                     "category_id": integer(cat) if cat is not None else None, "tags": b.get("tags"),
                 }, "created", 1]
+                if versions is not None:
+                    versions.append((r.seq, r.ts, dict(prods[integer(b["id"])][0])))
             continue
         target = none(r.target_id)
         if target is None or int(target) not in prods:
@@ -512,6 +519,8 @@ def catalog_sequential(loc):
         if changed:
             cur["updated_at"] = r.ts
             entry[2] += 1
+            if versions is not None:
+                versions.append((r.seq, r.ts, dict(cur)))
     return prods, outcome
 
 
