@@ -812,3 +812,125 @@ def timeline_sequential(loc, secret: bytes, edits=(), final_stock=None):
     if final_stock is not None:
         final_stock.update(stock)
     return rows
+
+
+def provider_events(loc, secret: bytes):
+    """(seq, received_at, provider payment id, provider version, order id) of every authentic payment event that names an order."""
+    versions = {}
+    for v in table(loc, "provider_payments").drop_duplicates(["id", "valid_from"]).sort_values("valid_from").itertuples():
+        versions.setdefault(v.id, []).append(v)
+    for n in notification_rows(loc):
+        topic = first_non_empty(n["q_type"], n["b_type"], n["q_topic"], n["b_topic"])
+        pid = first_non_empty(n["q_data_id"], n["b_data_id"], n["q_id"], n["b_id"])
+        seen = [v for v in versions.get(pid, []) if v.valid_from <= n["received_at"]]
+        if verify(n, secret) or topic != "payment" or pid is None or not seen:
+            continue
+        order = positive_int(none(seen[-1].external_reference))
+        if order is not None:
+            yield n["seq"], n["received_at"], pid, seen[-1], order
+
+
+def shop_sequential(loc, secret: bytes, routes):
+    """The whole shop with every log applied one row at a time to one state.
+
+    Returns payment id -> its values, and how often an approval emptied a cart
+    or a checkout was refused.
+    """
+    from collections import Counter
+
+    prices, stock, users, carts, orders, pays, first, lines = {}, {}, set(), {}, {}, {}, {}, {}
+    versions, steps, counts = [], [], Counter()
+    catalog_sequential(loc, versions)
+    for seq, _, row in versions:
+        if seq is None:
+            prices[row["id"]], stock[row["id"]] = row["price"], int(row["stock"] or 0)
+        else:
+            steps.append((seq, 0, "price", (row["id"], row["price"])))
+    steps += [(seq, 1, "stock", (product, left)) for seq, product, left in stock_edits(loc)]
+    outcome, _ = accounts_sequential(loc, routes)
+    for r in table(loc, "api_requests").itertuples():
+        if r.route == "signup" and r.seq in outcome and outcome[r.seq] is None:
+            steps.append((r.seq, 0, "user", integer(parse_object(r.body)["id"])))
+    users |= {int(i) for i in table(loc, "shop_users")["id"].dropna()}
+    for r in table(loc, "shop_orders").itertuples():
+        orders[int(r.id)] = {"user": none(r.user_id), "status": none(r.status), "pstatus": none(r.payment_status), "channel": none(r.channel), "total": none(r.total)}
+    known = {int(row["id"]) for _, _, row in versions}
+    for r in table(loc, "order_items").itertuples():
+        if none(r.order_id) is not None and none(r.product_id) is not None and int(r.product_id) in known:
+            lines.setdefault(int(r.order_id), []).append((int(r.product_id), int(r.quantity)))
+    keep = ("order_id", "amount", "method", "status", "provider_id", "provider_status", "provider_status_detail", "created_at", "updated_at")
+    for r in table(loc, "payments").sort_values("id").itertuples():
+        pays[int(r.id)] = {k: none(getattr(r, k)) for k in keep}
+        if none(r.order_id) is not None:
+            first.setdefault(int(r.order_id), int(r.id))
+    steps += [(r.seq, 0, "cart", r) for r in table(loc, "cart_commands").drop_duplicates("seq").itertuples()]
+    steps += [(r.seq, 0, "request", r) for r in table(loc, "order_requests").itertuples()]
+    steps += [(e[0], 0, "event", e) for e in provider_events(loc, secret)]
+    for seq, _, kind, r in sorted(steps, key=lambda s: s[:2]):
+        if kind == "price":
+            prices[r[0]] = r[1]
+            stock.setdefault(r[0], 0)
+        elif kind == "stock":
+            stock[r[0]] = r[1]
+        elif kind == "user":
+            users.add(r)
+        elif kind == "cart":
+            cart, product, q = carts.setdefault(r.user_id, {}), none(r.product_id), none(r.quantity)
+            if r.op == "clear":
+                cart.clear()
+            elif product is None or (r.op in ("add", "set") and q is None):
+                continue
+            elif r.op == "add" and q > 0 and product in prices:
+                cart[product] = cart.get(product, 0) + int(q)
+            elif r.op == "set" and q > 0 and product in cart:
+                cart[product] = int(q)
+            elif r.op == "remove" or (r.op == "set" and q == 0):
+                cart.pop(product, None)
+        elif kind == "event":
+            _, at, pid, version, oid = r
+            o, status = orders.get(oid), none(version.status)
+            if o is None or oid not in first:
+                continue
+            p = pays[first[oid]]
+            if p["provider_id"] == pid and p["status"] == "approved" and o["pstatus"] == "approved" and o["status"] in SETTLED:
+                continue
+            p.update(provider_id=pid, provider_status=status, provider_status_detail=none(version.status_detail), updated_at=at, method=p["method"] or "mercadopago")
+            if status in STATUS_MAP:
+                p["status"], o["status"], o["pstatus"] = STATUS_MAP[status]
+            if status == "approved":
+                wanted = lines.get(oid, [])
+                if all(q <= stock[product] for product, q in wanted):
+                    for product, q in wanted:
+                        stock[product] -= q
+                    counts["emptied"] += bool(carts.get(o["user"]))
+                    carts.pop(o["user"], None)
+                else:
+                    o["status"], p["provider_status_detail"] = "manual_review", "approved_but_no_stock"
+        elif r.op == "checkout":
+            ch, cart, user = none(r.channel), carts.get(r.user_id, {}), none(r.user_id)
+            total = sum(((prices[product] or 0) * q for product, q in cart.items()), Decimal(0))
+            fits = all(q <= stock[product] for product, q in cart.items())
+            if ch not in (None, "whatsapp", "mercadopago") or not cart or not fits or user not in users or total > Decimal("99999999.99") or none(r.payment_id) is None:
+                counts["refused"] += 1
+                continue
+            orders[r.order_id] = {"user": user, "status": "pending_payment", "pstatus": "pending", "channel": ch or "whatsapp", "total": total}
+            lines[r.order_id] = [(int(product), q) for product, q in cart.items()]
+            first[r.order_id] = int(r.payment_id)
+            made = dict.fromkeys(keep) | {"order_id": r.order_id, "amount": total, "status": "pending", "created_at": r.ts, "updated_at": r.ts}
+            pays[int(r.payment_id)] = made | {"method": "mercadopago" if ch == "mercadopago" else "manual"}
+        elif (o := orders.get(none(r.order_id))) is not None:
+            state, oid = (o["status"], o["pstatus"]), int(r.order_id)
+            if r.op == "confirm_payment" and (oid in first or none(r.payment_id) is not None):
+                if oid not in first:
+                    first[oid] = int(r.payment_id)
+                    pays[first[oid]] = dict.fromkeys(keep) | {"order_id": oid, "amount": o["total"], "method": "manual", "created_at": r.ts}
+                o["status"] = o["pstatus"] = "paid"
+                pays[first[oid]].update(status="approved", provider_id=f"manual-{oid}", updated_at=r.ts)
+            elif r.op == "approve_payment" and o["channel"] == "whatsapp" and state == ("pending_payment", "pending") and oid in first:
+                o["status"], o["pstatus"], p = "preparing", "approved", pays[first[oid]]
+                p.update(status="approved", provider_status="manual_approved", provider_status_detail="approved_by_admin", updated_at=r.ts, method=p["method"] or "manual")
+            elif r.op == "mark_shipped" and state == ("preparing", "approved"):
+                o["status"] = "shipped"
+            elif r.op == "mark_delivered" and state == ("shipped", "approved"):
+                o["status"] = "delivered"
+    return pays, counts
