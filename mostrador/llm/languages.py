@@ -1,8 +1,9 @@
 """Label the language of every word with a linear-chain conditional random field.
 
 A word's features are the word itself (the lexicon), its beginnings and
-endings (affixes) and the letter groups inside it, hashed into one table of
-weights per language.  Learned transitions say how readily a text changes
+endings (affixes) and all letter groups inside it, hashed into one table of
+weights per language.  Scripts without spaces have runs of letters instead of
+words; a long run counts as several words, so that it weighs by its length.  Learned transitions say how readily a text changes
 language.  Forward-backward gives each word's probabilities in its context, so
 a passage in another language does not decide for the whole text; the
 document's language is the one with most words.
@@ -27,26 +28,54 @@ from mostrador.llm.learning import labelled_sample
 
 PER_LABEL = 1500  # documents of each language used for training
 TABLE = 1 << 18
-INSIDE = 6  # letter groups of a word, from its beginning
+LONG_RUN = 24  # bytes of letters without a break that count as one word
 MAIN = 3.0  # how much a training document's own language is favoured, as a logarithm
 PASSES = 4
 STEP_WORDS = 30_000
 
 
-def word_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the weight table for each distinct word, and each word's place among them."""
-    start, end, _ = texts.words
-    _, first, place = np.unique(texts.hashes(start, end), return_index=True, return_inverse=True)
-    start, end = start[first], end[first]
-    spans = [(start, end)]
-    for n in (2, 3, 4):
-        spans += [(start, np.minimum(start + n, end)), (np.maximum(start, end - n), end)]
-    for i in range(INSIDE):
-        low = np.minimum(start + i, end)
-        spans.append((low, np.minimum(low + 3, end)))
-    kinds = [0, 1, 2, 1, 2, 1, 2, *[3] * INSIDE]
-    rows = [mix(texts.hashes(a, b) + np.uint64(kind)) & np.uint64(TABLE - 1) for kind, (a, b) in zip(kinds, spans)]
-    return np.stack(rows, axis=1).astype(np.int64), place
+def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``texts.words``, with runs of more than ``LONG_RUN`` bytes cut into several words."""
+    start, end, first = texts.words
+    parts = np.maximum(1, -(-(end - start) // LONG_RUN))
+    before = np.concatenate([[0], np.cumsum(parts)])
+    start, end = np.repeat(start, parts), np.repeat(end, parts)
+    start = start + LONG_RUN * (np.arange(len(start)) - np.repeat(before[:-1], parts))
+    return start, np.minimum(start + LONG_RUN, end), before[first]
+
+
+@dataclass
+class Features:
+    """Rows of the weight table for each distinct word, and each word's place among the distinct ones."""
+
+    outer: np.ndarray  # the word, its beginnings and endings: one row of these for each distinct word
+    inner: np.ndarray  # the letter groups of all distinct words, one after the other
+    begins: np.ndarray  # where each distinct word's groups begin in ``inner``
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, start: np.ndarray, end: np.ndarray) -> Features:
+        _, first, place = np.unique(texts.hashes(start, end), return_index=True, return_inverse=True)
+        start, end = start[first], end[first]
+        spans = [(start, end)]
+        for n in (2, 3, 4):
+            spans += [(start, np.minimum(start + n, end)), (np.maximum(start, end - n), end)]
+        row = lambda kind, a, b: (mix(texts.hashes(a, b) + np.uint64(kind)) & np.uint64(TABLE - 1)).astype(np.int64)
+        outer = np.stack([row(kind, *span) for kind, span in zip((0, 1, 2, 1, 2, 1, 2), spans)], axis=1)
+        groups = np.maximum(end - start - 2, 1)
+        begins = np.cumsum(groups) - groups
+        low = np.repeat(start - begins, groups) + np.arange(groups.sum())
+        return cls(outer, row(3, low, np.minimum(low + 3, np.repeat(end, groups))), begins, place)
+
+    def weights(self, table: np.ndarray) -> np.ndarray:
+        return table[self.outer].sum(axis=1) + np.add.reduceat(table[self.inner], self.begins, axis=0)
+
+    def gradient(self, by_word: np.ndarray) -> np.ndarray:
+        out = np.zeros((TABLE, by_word.shape[1]))
+        for column in self.outer.T:
+            np.add.at(out, column, by_word)
+        np.add.at(out, self.inner, np.repeat(by_word, np.diff(np.append(self.begins, len(self.inner))), axis=0))
+        return out
 
 
 def forward_backward(emit: np.ndarray, new: np.ndarray, move: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,35 +135,30 @@ class Field:
     table: np.ndarray
     move: np.ndarray
 
-    def emissions(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """exp(weights) of each word, the words that begin a text, the features, and each word's place among them."""
-        rows, place = word_features(texts)
-        return self._emit(rows, place), self._new(texts), rows, place
-
-    def _emit(self, rows: np.ndarray, place: np.ndarray) -> np.ndarray:
-        logit = self.table[rows].sum(axis=1)
-        return np.exp(np.maximum(logit - logit.max(axis=1, keepdims=True), -20))[place]
-
-    @staticmethod
-    def _new(texts: Texts) -> np.ndarray:
-        new = np.zeros(len(texts.words[0]), bool)
-        first = texts.words[2][:-1]
-        new[first[first < len(new)]] = True
-        return new
+    def emissions(self, features: Features) -> np.ndarray:
+        """exp(weights) of each word."""
+        logit = features.weights(self.table)
+        return np.exp(np.maximum(logit - logit.max(axis=1, keepdims=True), -20))[features.place]
 
     def shares(self, texts: Texts) -> np.ndarray:
         """The expected share of each language among each text's words; zeros without words."""
         k = len(self.languages)
-        first = texts.words[2]
-        if not first[-1]:
+        start, end, first = words_of(texts)
+        if not len(start):
             return np.zeros((len(texts), k))
-        emit, new, _, _ = self.emissions(texts)
-        before, after = forward_backward(emit, new, self.move, np.full(k, 1 / k))
+        emit = self.emissions(Features.of(texts, start, end))
+        before, after = forward_backward(emit, _begins_text(first), self.move, np.full(k, 1 / k))
         each = before * after
         sums = np.concatenate([np.zeros((1, k)), np.cumsum(each / each.sum(axis=1, keepdims=True), axis=0)])
         return np.maximum(sums[first[1:]] - sums[first[:-1]], 0) / np.maximum(np.diff(first), 1)[:, None]
 
 
+def _begins_text(first: np.ndarray) -> np.ndarray:
+    new = np.zeros(first[-1], bool)
+    new[first[:-1][first[:-1] < len(new)]] = True
+    return new
+
+
 def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Field:
     """Learn from documents with a language as ``label`` in ``labels``."""
     texts, labels_, _ = labelled_sample(docs, labels, per_label)
@@ -159,21 +183,20 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Fie
         seen = np.zeros((k, k))
         for group in groups:
             for low, batch in slices(pa.array([texts[i] for i in group], pa.large_string()), gaps=NOT_LETTERS):
-                first = batch.words[2]
-                if not first[-1]:
+                start, end, first = words_of(batch)
+                if not len(start):
                     continue
-                emit, new, rows, place = field.emissions(batch)
+                features, new = Features.of(batch, start, end), _begins_text(first)
+                emit = field.emissions(features)
                 own = np.repeat(label[group[low : low + len(batch)]], np.diff(first))
                 told = emit.copy()
                 told[np.arange(len(own)), own] *= np.exp(MAIN)
                 free, _ = _expected(emit, new, field.move, begin)
                 right, found = _expected(told, new, field.move, begin)
                 seen += found
-                by_word = np.zeros((len(rows), k))
-                np.add.at(by_word, place, (right - free) / len(own))
-                gradient = np.zeros((TABLE, k))
-                for column in rows.T:
-                    np.add.at(gradient, column, by_word)
+                by_word = np.zeros((len(features.outer), k))
+                np.add.at(by_word, features.place, (right - free) / len(own))
+                gradient = features.gradient(by_word)
                 squares += gradient**2 * 1e4
                 field.table += 10 * gradient / np.sqrt(squares) - 1e-5 * field.table
         field.move = (moves + seen) / (moves + seen).sum(axis=1, keepdims=True)
@@ -183,8 +206,11 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Fie
 def predict_languages(docs: DataFrame, field: Field) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the language's share of the words) of every row.
 
-    A null text and one without letters get ``und`` and 0.
+    A null text and one without letters get ``und`` and 0, and so does every
+    text if no language could be learned.
     """
+    if not field.languages:
+        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     names = np.array([*field.languages, "und"], object)
     table = np.ascontiguousarray(field.table, np.float32)
     slim = Field(field.languages, table, field.move)

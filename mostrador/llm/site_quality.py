@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mostrador.functions.lineage import cut_lineage
+from mostrador.functions.lineage import cut_lineage, written
 from mostrador.llm.arrays import Texts, slices
 from mostrador.llm.learning import chance, fit_logistic, labelled_sample
 
 PER_LABEL = 5000  # labelled documents of each kind used for training
 LEAST_SCORE = 0.5
-FEW_SECTIONS = 100_000  # so many fit into every task; more are joined by a shuffle
 
 _BYTES = np.arange(256)
 # Bytes by class; their shares of a text are features.
@@ -119,16 +118,16 @@ def judge_quality(docs: DataFrame, weights: np.ndarray | None, host: str = "sour
     sections = cut_lineage(judged.groupBy("_host", "_section").agg(F.count("*").alias("n"), F.sum("evidence").alias("good")))
     hosts = sections.groupBy("_host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total = hosts.agg(F.sum("n"), F.sum("good")).first()
-    few = sections.count() <= FEW_SECTIONS
     overall = F.lit(total[1] / total[0] if total[0] else 1.0)
     pull = _strength(hosts, overall)
     hosts = hosts.select(F.col("_host").alias("_of"), ((F.col("good") + overall * pull) / (F.col("n") + pull)).alias("host_share"))
     sections = sections.join(hosts, F.col("_host").eqNullSafe(F.col("_of"))).drop("_of")
     pull = _strength(sections, F.col("host_share"))
     section_share = (F.col("good") + F.col("host_share") * pull) / (F.col("n") + pull)
-    sections = sections.select("_host", "_section", "host_share", section_share.alias("section_share"))
+    # Written, so that Spark knows their size: few sections go to every task, and texts move only for many.
+    sections = written(sections.select("_host", "_section", "host_share", section_share.alias("section_share")))
     here = sites[0].eqNullSafe(F.col("_host")) & sites[1].eqNullSafe(F.col("_section"))
-    joined = with_evidence(docs, weights).join(F.broadcast(sections) if few else sections, here).drop("_host", "_section")
+    joined = with_evidence(docs, weights).join(sections, here).drop("_host", "_section")
     logit = _logit(F.col("evidence")) + _logit(F.col("section_share")) - _logit(overall)
     score = 1 / (1 + F.exp(-logit))
     return joined.withColumns({"score": score, "kept": F.lit(True) if weights is None else score >= least_score})

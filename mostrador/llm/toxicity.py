@@ -107,7 +107,7 @@ class Lexicon:
 
 
 def outcomes(texts: Texts, lexicon: Lexicon) -> np.ndarray:
-    """How many clauses of each text end in each outcome (at most three count), after a constant column."""
+    """How many clauses of each text end in each outcome (as the logarithm to base 2 of one more), after a constant column."""
     classes, first = lexicon.read(texts)
     out = np.zeros((len(texts), len(PRIOR)))
     out[:, 0] = 1
@@ -125,7 +125,7 @@ def outcomes(texts: Texts, lexicon: Lexicon) -> np.ndarray:
             if CLASSES[c] == "end" and state[0] != "none":
                 out[i, 1 + OUTCOMES.index(state)] += 1
             state = GRAMMAR[state, CLASSES[c]]
-    out[:, 1:] = np.minimum(out[:, 1:], 3)
+    out[:, 1:] = np.log2(1 + out[:, 1:])
     return out
 
 
