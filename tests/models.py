@@ -833,8 +833,8 @@ def provider_events(loc, secret: bytes):
 def shop_sequential(loc, secret: bytes, routes):
     """The whole shop with every log applied one row at a time to one state.
 
-    Returns payment id -> its values, and how often an approval emptied a cart
-    or a checkout was refused.
+    Returns payment id -> its values, how often an approval emptied a cart or a
+    checkout was refused, the stock left by product, and the orders by id.
     """
     from collections import Counter
 
@@ -933,4 +933,4 @@ def shop_sequential(loc, secret: bytes, routes):
                 o["status"] = "shipped"
             elif r.op == "mark_delivered" and state == ("shipped", "approved"):
                 o["status"] = "delivered"
-    return pays, counts
+    return pays, counts, stock, orders
