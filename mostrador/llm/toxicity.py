@@ -1,10 +1,14 @@
 """Score toxicity with a weighted finite-state grammar over clauses.
 
-Small transducers read a clause's words: one notes whether somebody is
-addressed, one whether the clause is negated or reports what others say, one
-finds insults and threats.  Their composition gives each clause one outcome
-(for instance "insult, aimed, plain"), and a text's score weighs the outcomes
-of all its clauses.  A lone word counts little when it is negated or quoted.
+Small transducers read a clause word by word.  One finds insults said of
+somebody ("you are an idiot"), one finds threats with an actor or a target ("I
+will kill you"), one knows whether a word stands after a negation or inside
+reported speech.  Composed, they give outcomes such as "insult, negated", and a
+text's score weighs how many of each it has.  A negation governs what follows it
+up to the next comma, a reporting verb what follows it up to the clause's end.
+
+Abusive words outside such a frame count only in company: one of them, or one
+ambiguous noun however often ("garbage collector"), decides nothing.
 
 Insults come from a short list and from labelled texts: words, and beginnings
 of words, that occur almost only in toxic ones.
@@ -29,44 +33,104 @@ STEMS = (4, 5, 6, 7, 8)  # bytes of a word's beginning that can be an insult's s
 PURITY = 0.97  # least share of toxic texts among the training texts with a learned word or stem
 BY_CHANCE = 0.01  # learned words expected if words had nothing to do with labels
 
-# Words by class, in English, French, German and Spanish.
+# Words by class, in English, French, German and Spanish.  A "noun" is an insult only when somebody is called it.
 WORDS = {
-    "insult": "idiot idiots moron morons stupid imbecile imbécile scum trash clown garbage loser losers pathetic worthless disgusting crétin connard dummkopf trottel arschloch idiota estúpido imbécil",
-    "threat": "kill hurt destroy strangle stab beat tuer frapper détruire töten schlagen zerstören matar golpear destruir",
-    "target": "you your he she they them his her their tu vous toi il elle ils du dich dein ihr sie tú usted él ella ellos",
-    "negation": "not never no nobody isn aren don pas jamais aucun nicht nie kein keine nunca tampoco",
+    "insult": "idiot idiots moron morons stupid imbecile imbécile scum loser losers pathetic worthless disgusting crétin connard dummkopf trottel arschloch idiota estúpido imbécil",
+    "noun": "trash garbage rubbish clown clowns pig pigs rat rats müll ordure porc basura payaso cerdo",
+    "threat": "kill murder hurt destroy strangle stab tuer frapper détruire töten zerstören matar golpear destruir",
+    "actor": "i we je nous ich wir yo nosotros",
+    "target": "you he she they him them tu toi il elle ils du er sie usted él ella ellos",
+    "object": "dich euch ihn te vous os",
+    "owner": "your his her their yourself ton ta votre dein deine",
+    "be": "are re is s am was were be es est êtes sont bist ist seid sind eres son",
+    "article": "a an the such like un une le la ein eine der die el una",
+    "stress": "so very really just truly simply total complete utter absolute damn bloody little nothing but si vraiment so wirklich muy tan",
+    "negation": "not never no nobody isn aren wasn don doesn didn won wouldn cannot pas jamais aucun nicht nie kein keine nunca tampoco",
     "report": "said says called calls quoted wrote claimed dit disait écrit sagte sagt schrieb dijo dice escribió",
 }
-CLASSES = ["other", *WORDS, "end"]
-_ENDS = np.isin(np.arange(256), list(b".!?;:\n"))
-
-Machine = dict[tuple[str, str], str]
-
-
-def machine(states: str, moves: dict[tuple[str, str], str]) -> Machine:
-    """Next state by state and word class; a class without a move leaves the state, the clause's end goes to the first."""
-    names = states.split()
-    stay = {(s, c): names[0] if c == "end" else s for s in names for c in CLASSES}
-    return stay | {(s, c): to for (at, c), to in moves.items() for s in (names if at == "any" else [at])}
-
+CLASSES = ["other", *WORDS, "pause", "end"]
+_ENDS = np.isin(np.arange(256), list(b".!?;\n"))
+_PAUSES = np.isin(np.arange(256), list(b",:()"))
 
-def compose(*machines: Machine) -> dict[tuple[tuple[str, ...], str], tuple[str, ...]]:
-    """The machines side by side: one state for each, all reading the same words."""
-    states = [sorted({s for s, _ in m}) for m in machines]
-    return {(at, c): tuple(m[s, c] for m, s in zip(machines, at)) for at in product(*states) for c in CLASSES}
+Transducer = dict[tuple[str, str], tuple[str, str]]
 
 
-ABUSE = machine("none insult threat", {("none", "insult"): "insult", ("threat", "insult"): "insult", ("none", "threat"): "threat"})
-AIM = machine("open aimed", {("any", "target"): "aimed"})
-STANCE = machine("plain negated reported", {("plain", "negation"): "negated", ("any", "report"): "reported"})
-GRAMMAR = compose(ABUSE, AIM, STANCE)
-START = ("none", "open", "plain")
-OUTCOMES = [(a, b, c) for a in ("insult", "threat") for b in ("open", "aimed") for c in ("plain", "negated", "reported")]
+def transducer(states: str, moves: dict[tuple[str, str], str], otherwise: str = "") -> Transducer:
+    """Next state and output by state and word class.
 
-# What each outcome means before any training: threats count only when aimed.
-_EXPECTED = {"insult": {"open": 4.0, "aimed": 5.0}, "threat": {"open": 0.0, "aimed": 1.0}}
-_STANCE = {"plain": 1.0, "negated": 0.4, "reported": 0.4}
-PRIOR = np.array([-3.0] + [_EXPECTED[a][b] * _STANCE[c] for a, b, c in OUTCOMES])
+    ``moves`` names the next state and, after a space, the output.  Without a
+    move there is no output: the clause's end leads to the first state, any
+    other class to ``otherwise`` (where not given, the state stays).
+    """
+    names = states.split()
+    found = {(s, c): (names[0] if c == "end" else otherwise or s, "") for s in names for c in CLASSES}
+    for (at, c), move in moves.items():
+        to, _, output = move.partition(" ")
+        found |= {(s, c): (to, output) for s in (names if at == "any" else [at])}
+    return found
+
+
+# "You idiot", "you are such a clown"; an insult alone between pauses is a form of address ("get out, idiot").
+INSULTS = transducer(
+    "begin loose called named address",
+    {
+        ("any", "pause"): "begin",
+        ("any", "target"): "called",
+        ("any", "object"): "called",
+        ("any", "insult"): "loose loose",
+        ("any", "noun"): "loose loose",
+        ("begin", "insult"): "address loose",
+        ("address", "pause"): "begin insult",
+        ("address", "end"): "begin insult",
+        ("called", "be"): "named",
+        ("called", "stress"): "called",
+        ("named", "stress"): "named",
+        ("named", "article"): "named",
+        ("named", "negation"): "named",
+        **{(at, word): "loose insult" for at in ("called", "named") for word in ("insult", "noun")},
+    },
+    otherwise="loose",
+)
+# With both actor and target a threat is "aimed", with a target alone "vague"; without a target it is none.
+THREATS = transducer(
+    "none acting facing verb plan",
+    {
+        ("none", "actor"): "acting",
+        ("acting", "object"): "facing",
+        ("facing", "threat"): "none aimed",
+        ("none", "threat"): "verb",
+        ("acting", "threat"): "plan",
+        **{("verb", word): "none vague" for word in ("target", "object", "owner")},
+        **{("plan", word): "none aimed" for word in ("target", "object", "owner")},
+        ("verb", "pause"): "none",
+        ("plan", "pause"): "none",
+    },
+)
+STANCE = transducer(
+    "plain negated reported",
+    {("plain", "negation"): "negated", ("negated", "pause"): "plain", ("any", "report"): "reported"},
+)
+STANCES = ("plain", "negated", "reported")
+
+
+def compose(insults: Transducer, threats: Transducer, stance: Transducer) -> dict[tuple[tuple[str, str, str], str], tuple[tuple[str, str, str], list[str]]]:
+    """One transducer that reads each word once: its outputs are those of the first two, marked with the stance before the word."""
+    composed = {}
+    for a, b, c in product(*({s for s, _ in machine} for machine in (insults, threats, stance))):
+        for word in CLASSES:
+            (to_a, insult), (to_b, threat), (to_c, _) = insults[a, word], threats[b, word], stance[c, word]
+            composed[(a, b, c), word] = (to_a, to_b, to_c), [x if x == "loose" else f"{x} {c}" for x in (insult, threat) if x]
+    return composed
+
+
+GRAMMAR = compose(INSULTS, THREATS, STANCE)
+START = ("begin", "none", "plain")
+OUTCOMES = ["loose", *(f"{x} {c}" for x in ("insult", "aimed", "vague") for c in STANCES)]
+
+# What each outcome means before any training; a text without any scores the chance of the first number.
+_EXPECTED = {"insult": 5.0, "aimed": 5.0, "vague": 2.0}
+_STANCE = {"plain": 1.0, "negated": 0.3, "reported": 0.3}
+PRIOR = np.array([-3.0, 4.0] + [_EXPECTED[x] * _STANCE[c] for x in _EXPECTED for c in STANCES])
 
 
 def _hash_words(words: list[str]) -> np.ndarray:
@@ -86,8 +150,8 @@ class Lexicon:
     @classmethod
     def of(cls, learned: np.ndarray, stems: np.ndarray) -> Lexicon:
         lists = {name: _hash_words(words.split()) for name, words in WORDS.items()}
-        hashes = np.concatenate([learned, *lists.values()])
-        classes = np.concatenate([np.full(len(learned), CLASSES.index("insult")), *[np.full(len(h), CLASSES.index(n)) for n, h in lists.items()]])
+        hashes = np.concatenate([*lists.values(), learned])
+        classes = np.concatenate([*[np.full(len(h), CLASSES.index(n)) for n, h in lists.items()], np.full(len(learned), CLASSES.index("insult"))])
         hashes, first = np.unique(hashes, return_index=True)
         return cls(hashes, classes[first], np.unique(stems))
 
@@ -107,24 +171,40 @@ class Lexicon:
 
 
 def outcomes(texts: Texts, lexicon: Lexicon) -> np.ndarray:
-    """How many clauses of each text end in each outcome (as the logarithm to base 2 of one more), after a constant column."""
+    """A constant column, then how often each text has each outcome.
+
+    Framed outcomes enter as the logarithm to base 2 of one more than their
+    number.  Loose words enter as that of their number, so that a single one
+    is nothing; an ambiguous noun counts once, however often it is repeated.
+    """
     classes, first = lexicon.read(texts)
     out = np.zeros((len(texts), len(PRIOR)))
     out[:, 0] = 1
-    abusive = np.isin(classes, [CLASSES.index("insult"), CLASSES.index("threat")])
+    noun = CLASSES.index("noun")
+    abusive = np.isin(classes, [CLASSES.index("insult"), noun, CLASSES.index("threat")])
     per_text = np.searchsorted(np.flatnonzero(abusive), first)
-    start = texts.words[0]
+    start, end, _ = texts.words
+    # Of a row of words without a class, the first one alone says as much as all.
+    telling = (classes > 0) | np.append(True, classes[:-1] > 0)[: len(classes)]
     for i in np.flatnonzero(np.diff(per_text)).tolist():
         low, high = texts.bounds[i], texts.bounds[i + 1]
-        marks = np.flatnonzero(_ENDS[texts.data[low:high]]) + low
-        words = np.flatnonzero(classes[first[i] : first[i + 1]]) + first[i]
-        where = np.concatenate([start[words], marks, [high]])
-        what = np.concatenate([classes[words], np.full(len(marks) + 1, len(CLASSES) - 1)])
-        state = START
-        for c in what[np.argsort(where, kind="stable")].tolist():
-            if CLASSES[c] == "end" and state[0] != "none":
-                out[i, 1 + OUTCOMES.index(state)] += 1
-            state = GRAMMAR[state, CLASSES[c]]
+        text = texts.data[low:high]
+        words = np.flatnonzero(telling[first[i] : first[i + 1]]) + first[i]
+        pauses, ends = np.flatnonzero(_PAUSES[text]) + low, np.append(np.flatnonzero(_ENDS[text]) + low, high)
+        where = np.concatenate([start[words], pauses, ends])
+        what = np.concatenate([classes[words], np.full(len(pauses), len(CLASSES) - 2), np.full(len(ends), len(CLASSES) - 1)])
+        order = np.argsort(where, kind="stable")
+        nouns = words[classes[words] == noun]
+        names = dict(zip(start[nouns].tolist(), texts.hashes(start[nouns], end[nouns]).tolist()))
+        state, loose = START, set()
+        for at, c in zip(where[order].tolist(), what[order].tolist()):
+            state, found = GRAMMAR[state, CLASSES[c]]
+            for outcome in found:
+                if outcome == "loose":
+                    loose.add(("noun", names[at]) if at in names else ("insult", at))
+                else:
+                    out[i, 1 + OUTCOMES.index(outcome)] += 1
+        out[i, 1] = max(0, len(loose) - 1)
     out[:, 1:] = np.log2(1 + out[:, 1:])
     return out
 
