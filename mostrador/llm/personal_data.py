@@ -29,7 +29,7 @@ def digits(text: str) -> str:
 
 def luhn(number: str) -> bool:
     """The checksum of payment cards."""
-    doubled = [int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(number))]
+    doubled = [int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits(number)))]
     return sum(doubled) % 10 == 0
 
 
@@ -55,6 +55,14 @@ def _words(*words: str) -> re.Pattern[str]:
     return re.compile("|".join(words), re.IGNORECASE)
 
 
+# Countries by the number of characters in their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT", 26: "IS TR",
+    27: "FR GR IT MC MR SM", 28: "AL AZ CY DO GT HU LB PL", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT",
+}
+_IBAN = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in IBAN_COUNTRIES.items())
+
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 
@@ -69,7 +77,7 @@ KINDS = [
     Kind(
         "card",
         re.compile(r"[0-9](?:[ -]?[0-9])+"),
-        lambda s: 14 <= len(d := digits(s)) <= 19 and luhn(d),
+        lambda s: 14 <= len(digits(s)) <= 19 and luhn(s),
         0.6,
         _words("card", "visa", "credit", "pay"),
     ),
@@ -82,12 +90,20 @@ KINDS = [
     ),
     Kind(
         "iban",
-        re.compile(r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"),
+        re.compile(f"(?<![A-Z0-9])(?:{_IBAN})(?![A-Za-z0-9])"),
         mod_97,
         0.8,
         _words("iban", "account", "bank"),
         0.2,
     ),
+    # A card beside other numbers, such as its expiry date, as cards are printed: in groups or without a gap.
+    Kind(
+        "card_in_numbers",
+        re.compile(r"(?<![0-9])(?=([3-6][0-9]{3}([ -]?)[0-9]{4}\2[0-9]{4}\2[0-9]{4}(?![0-9])|3[0-9]{3}([ -]?)[0-9]{6}\3[0-9]{4,5}(?![0-9])))"),
+        luhn,
+        0.3,
+        _words("card", "visa", "credit", "pay", "exp", r"\b[01]?[0-9]/[0-9]{2}"),
+    ),
     Kind("access_key", re.compile(r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"), lambda s: True, 0.8, _words("key"), 0.2),
     Kind(
         "secret",
@@ -162,13 +178,22 @@ def _in_context(text: str, kind: Kind, spans: list[tuple[int, int]]) -> list[boo
     return near
 
 
+def _confirmed(text: str, kind: Kind) -> list[tuple[int, int]]:
+    """Spans that match a kind's pattern and pass its validator."""
+    if kind.name != "card_in_numbers":
+        return [match.span() for match in kind.pattern.finditer(text) if kind.confirm(match[0])]
+    card = next(k for k in KINDS if k.name == "card")
+    others = [run.span() for run in card.pattern.finditer(text) if len(run[0]) > 14 and not card.confirm(run[0])]
+    return [match.span(1) for run in others for match in kind.pattern.finditer(text, *run) if kind.confirm(match[1])]
+
+
 def find(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of every accepted span, by start and then kind; positions count characters."""
     if not _ANY.search(text):
         return []
     found = [("email", start, end, 1.0) for start, end in _emails(text)]
     for kind in KINDS:
-        spans = [match.span() for match in kind.pattern.finditer(text) if kind.confirm(match[0])]
+        spans = _confirmed(text, kind)
         for (start, end), near in zip(spans, _in_context(text, kind, spans)):
             score = kind.score + kind.near * near
             if score >= ACCEPTED:

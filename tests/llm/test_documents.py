@@ -105,6 +105,33 @@ def test_personal_data_spans():
     assert [x[0] for x in personal_data.find("0" * 10_000 + ".0.0.1, " + "1" * 10_000 + ".0.0.1")] == ["ip"]
 
 
+def test_personal_data_beside_other_words_and_numbers():
+    """All numbers are made up for the test."""
+    found = lambda text: [(k, text[a:b]) for k, a, b, _ in personal_data.find(text)]
+    for after in (" BANK", " 2024", ", thanks", ""):
+        assert found("IBAN BE68 5390 0754 7034" + after) == [("iban", "BE68 5390 0754 7034")]
+    assert found("BE68 5390 0754 7035 BANK") == found("BE68 5390 0754 7034X") == []
+    assert found("card 4111 1111 1111 1111 12/26") == [("card_in_numbers", "4111 1111 1111 1111")]
+    assert found("paid 2024 4111111111111111 12/26") == [("card_in_numbers", "4111111111111111")]
+    assert found("part 4111 1111 1111 1111 12 of the series") == found("card 4111 1111 1111 1112 12/26") == []
+
+
+def test_personal_data_equals_plain_patterns():
+    """The four kinds with a fixed definition, on made-up runs of numbers and marks."""
+    rng = random.Random(8)
+    pieces = ["4111 1111 1111 1111", "10.0.0.7", "1.2.3.4.5.6.7.8", "+49 (30) 1234-5678", "a.b@c.example", "@", "x@y", "+", ".", " ", "-", "12", "007", "BE68", "\n"]
+    valid = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s, d: max(map(int, s.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s, d: 14 <= len(d) <= 19 and sum(int(c) if i % 2 == 0 else int(c) * 2 - 9 * (c > "4") for i, c in enumerate(d[::-1])) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s, d: 10 <= len(d) <= 15),
+    }
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 9)))
+        want = {(k, *m.span()) for k, (p, ok) in valid.items() for m in re.finditer(p, text) if ok(m[0], re.sub("[^0-9]", "", m[0]))}
+        assert {x[:3] for x in personal_data.find(text) if x[0] in valid} == want, text
+
+
 def test_personal_data_context_on_both_sides_and_along_lists():
     """All numbers and secrets are made up for the test."""
     kinds = lambda text: [x[0] for x in personal_data.find(text)]
