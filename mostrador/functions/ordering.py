@@ -108,3 +108,36 @@ def running(
         value = (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))) if fn == "sum" else _MERGE[fn](a, b)
         merged.append(value.alias(n))
     return out.join(offsets, [key, "__block"]).select(*[F.col(c) for c in df.columns], *merged)
+
+
+def spans_around(points: DataFrame, spans: DataFrame, key: str, member: str, block_size: int) -> DataFrame:
+    """Each point with every span of its ``key`` around it: from_seq < seq < to_seq (NULL: without end).
+
+    ``points`` has ``key`` and ``seq``; (``key``, ``member``, ``from_seq``)
+    names a span.  Points are numbered per key; a span finds the first and last
+    number inside it and is repeated for exactly those, so the work grows with
+    the matches and not with all pairs of a busy key.
+    """
+    named = spans.withColumn("__span", F.concat_ws(":", F.col(member).cast("string"), F.col("from_seq").cast("string")))
+    mark = lambda df, seq, point, end: df.select(key, F.col(seq).alias("seq"), F.lit(point).alias("__point"), "__span", F.lit(end).alias("__end"))
+    markers = (
+        mark(points.withColumn("__span", F.lit(None).cast("string")), "seq", 1, None)
+        .unionByName(mark(named, "from_seq", 0, "from"))
+        .unionByName(mark(named.filter(F.col("to_seq").isNotNull()), "to_seq", 0, "to"))
+    )
+    markers = running(markers, key, "seq", block_size, {"__before": ("sum", F.col("__point"))})
+    totals = markers.groupBy(key).agg(F.sum("__point").alias("__total"))
+    numbered = markers.filter(F.col("__point") == 1).select(key, "seq", (F.col("__before") + 1).alias("__k"))
+    bounds = (
+        markers.filter(F.col("__point") == 0)
+        .groupBy(key, "__span")
+        .agg(
+            F.max(F.when(F.col("__end") == "from", F.col("__before") + 1)).alias("__first"),
+            F.max(F.when(F.col("__end") == "to", F.col("__before"))).alias("__last"),
+        )
+        .join(totals, key)
+        .select(key, "__span", "__first", F.coalesce("__last", "__total").alias("__last"))
+        .filter("__last >= __first")
+    )
+    covering = bounds.join(named, [key, "__span"]).withColumn("__k", F.explode(F.sequence("__first", "__last")))
+    return covering.join(numbered, [key, "__k"]).select("seq", *spans.columns)

@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.lineage import cut_lineage
-from mostrador.functions.ordering import position_within
+from mostrador.functions.ordering import position_within, spans_around
 from mostrador.functions.text import MOST
 
 CART_OPS = ("add", "set", "remove", "clear")
 WISHLIST_OPS = ("add", "remove")
 CART_COLUMNS = ("user_id", "product_id", "quantity", "created_at", "line_id")
 _NO_SEQ = -(2**63)  # below every seq
+PRODUCT_LOG_BLOCK = 65536  # seq numbers per block when a product's wishes meet its changes
 
 
 def dedupe_commands(log: DataFrame, *keys: str) -> DataFrame:
@@ -229,6 +230,37 @@ def replay_wishlists(commands: DataFrame, products: DataFrame) -> tuple[DataFram
     return wishes, rejected(checked)
 
 
+def wishlist_spans(commands: DataFrame, products: DataFrame) -> DataFrame:
+    """When each user wished for each product: after ``from_seq`` until ``to_seq`` (NULL: still)."""
+    valid = check_wishlist_commands(commands, products).filter(F.col("reason").isNull())
+    pair = Window.partitionBy("user_id", "product_id").orderBy("seq")
+    removal = F.when(F.col("op") == "remove", F.col("seq"))
+    valid = valid.withColumn("to_seq", F.min(removal).over(pair.rowsBetween(1, Window.unboundedFollowing)))
+    # Adds before the same removal belong to one wish.
+    return valid.filter(F.col("op") == "add").groupBy("user_id", "product_id", "to_seq").agg(F.min("seq").alias("from_seq"))
+
+
+def wishlist_alerts(wishes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Who wished for a product at the moment it became cheaper or came back in stock.
+
+    ``wishes`` comes from :func:`wishlist_spans`, ``versions`` is the history of
+    all products' prices and stocks.
+    """
+    in_order = Window.partitionBy("product_id").orderBy("version")
+    before = lambda name: F.lag(name).over(in_order)
+    news = versions.select(
+        "product_id", F.col("version") > 1, F.col("from_seq").alias("seq"), F.col("from_ts").alias("alerted_at"),
+        F.coalesce(F.col("price") < before("price"), F.lit(False)).alias("price_dropped"),
+        (F.coalesce(F.col("stock") > 0, F.lit(False)) & (F.coalesce(before("stock"), F.lit(0)) <= 0)).alias("back_in_stock"),
+        before("price").alias("old_price"), F.col("price").alias("new_price"),
+    ).toDF("product_id", "is_change", "seq", "alerted_at", "price_dropped", "back_in_stock", "old_price", "new_price")
+    news = cut_lineage(news.filter("is_change and (price_dropped or back_in_stock)").drop("is_change"))
+    told = spans_around(news.select("product_id", "seq"), wishes, "product_id", "user_id", PRODUCT_LOG_BLOCK)
+    return told.select("user_id", "product_id", "seq").join(news, ["product_id", "seq"]).select(
+        "user_id", "product_id", "seq", "alerted_at", "price_dropped", "back_in_stock", "old_price", "new_price"
+    )
+
+
 def wishlist_lines(wishlist: DataFrame, products: DataFrame) -> DataFrame:
     """Wished products with current name, price and image, newest first per user."""
     prods = products.select(F.col("id").alias("product_id"), "name", "price", "image_url")

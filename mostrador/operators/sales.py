@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions import jsonbody as J
+from mostrador.functions.lineage import cut_lineage
 from mostrador.functions.ordering import running
 from mostrador.operators.payments import ALLOCATION_BLOCK, positive_integer_text
 
 PAID_STATUSES = ("approved", "paid")
+USER_LOG_BLOCK = 65536  # seq numbers per block when a user's stays meet their orders
+HALF_LIVES = (float("inf"), 12.0, 6.0)  # months after which a month counts half in a forecast
 
 
 def month_of(ts: str) -> Column:
@@ -136,3 +139,73 @@ def audit_provider_payments(provider: DataFrame, orders: DataFrame, payments: Da
         .otherwise("ok")
     )
     return rows.select("order_id", "paid_count", "paid_amount", "recorded_count", "recorded_amount", finding.alias("finding"))
+
+
+def cart_conversion(versions: DataFrame, judged: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, how many stays in a cart ended in an order, were dropped, or are still open.
+
+    ``versions`` are the states of all cart lines, ``judged`` the checkout
+    requests with ``accepted``.  A stay lasts from the add that creates a line
+    to its deletion; it is ordered if its user checks out in between.
+    """
+    ends = F.when(F.count_if(F.col("to_seq").isNull()) == 0, F.max("to_seq"))
+    stays = versions.groupBy("user_id", "product_id", F.col("line_id").alias("seq")).agg(ends.alias("end"))
+    orders = judged.filter("accepted").select("user_id", "seq", F.lit(True).alias("order"))
+    log = stays.unionByName(orders, allowMissingColumns=True)
+    log = running(log, "user_id", "seq", USER_LOG_BLOCK, {}, {"next_order": ("min", F.when(F.col("order"), F.col("seq")))})
+    ordered = F.col("next_order").isNotNull() & (F.col("end").isNull() | (F.col("next_order") < F.col("end")))
+    stays = log.filter(F.col("order").isNull()).withColumn("ordered", ordered)
+    per_user = stays.groupBy("product_id", "user_id").agg(
+        F.count("*").alias("stays"), F.count_if("ordered").alias("ordered"), F.count_if(~F.col("ordered") & F.col("end").isNull()).alias("open")
+    )
+    counts = [F.sum(name).alias(name) for name in ("stays", "ordered", "open")]
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return per_user.groupBy("product_id").agg(F.count("*").alias("users"), *counts).join(names, "product_id").select(
+        "product_id", "product_name", "users", "stays", "ordered", (F.col("stays") - F.col("ordered") - F.col("open")).alias("dropped"), "open",
+        (F.col("ordered") / F.col("stays")).alias("conversion"),
+    )
+
+
+def demand_forecast(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Units per product and month: three past months forecast as a test, then the running month and the next two.
+
+    A forecast is the mean of all earlier months, recent ones weighing more by
+    one of ``HALF_LIVES``: the one that would have forecast the three months
+    before best.  The running month is that of the latest paid order; nothing is
+    learned from it.  Without any paid order there is nothing to return.
+    """
+    paid = paid_orders(orders).filter(F.col("created_at").isNotNull()).withColumn("month", month_of("created_at"))
+    first, last = paid.agg(F.min("month"), F.max("month")).first()
+    if last is None:
+        return products.limit(0).select(
+            F.col("id").alias("product_id"), F.lit(None).cast("date").alias("month"), F.lit(None).cast("boolean").alias("backtest"),
+            F.lit(None).cast("bigint").alias("units"), F.lit(None).cast("double").alias("forecast"),
+        )
+    # Months are numbered from the first one with a paid order.
+    now = 12 * (last.year - first.year) + last.month - first.month
+    number = F.months_between("month", F.lit(first)).cast("int").alias("number")
+    sold = items.join(paid.select("order_id", number), "order_id").groupBy("product_id", "number").agg(F.sum("quantity").alias("units"))
+
+    def mean(until: int, half_life: float) -> Column:
+        """Weighted mean of the months before number ``until``."""
+        total = sum(0.5 ** ((until - m) / half_life) for m in range(until)) or 1.0
+        weight = F.pow(F.lit(0.5), (F.lit(until) - F.col("number")) / F.lit(half_life))
+        return F.sum(F.when(F.col("number") < until, F.col("units") * weight)) / total
+
+    means = [mean(until, h).alias(f"mean_{until}_{i}") for until in (now - 6, now - 3, now) for i, h in enumerate(HALF_LIVES)]
+    units = [F.sum(F.when(F.col("number") == m, F.col("units"))).alias(f"units_{m}") for m in range(now - 6, now)]
+    known = products.select(F.col("id").alias("product_id"))
+    history = cut_lineage(known.join(sold.groupBy("product_id").agg(*means, *units), "product_id", "left").fillna(0))
+
+    def best(until: int) -> int:
+        """The half-life whose forecast of the three months before ``until`` was closest."""
+        error = lambda i: sum(F.pow(F.col(f"mean_{until - 3}_{i}") - F.col(f"units_{m}"), 2) for m in range(until - 3, until))
+        errors = history.agg(*[F.coalesce(F.sum(error(i)), F.lit(0.0)) for i in range(len(HALF_LIVES))]).first()
+        return min(range(len(HALF_LIVES)), key=lambda i: errors[i])
+
+    tested, coming = F.col(f"mean_{now - 3}_{best(now - 3)}"), F.col(f"mean_{now}_{best(now)}")
+    row = lambda m: F.struct(
+        F.add_months(F.lit(last), m - now).alias("month"), F.lit(m < now).alias("backtest"),
+        (F.col(f"units_{m}") if m < now else F.lit(None)).cast("bigint").alias("units"), (tested if m < now else coming).alias("forecast"),
+    )
+    return history.select("product_id", F.inline(F.array(*map(row, range(now - 3, now + 3)))))

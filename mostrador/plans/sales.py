@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.operators import payments, sales
+from mostrador.plans import checkout
 from mostrador.sources.tables import read_table, read_tables, write_table
 
 
@@ -32,6 +33,15 @@ def customer_retention_job(spark: SparkSession, location: str) -> DataFrame:
     return sales.customer_retention(*read_tables(spark, location, "shop_orders", "order_items"))
 
 
+def cart_conversion_job(spark: SparkSession, location: str) -> DataFrame:
+    done = checkout.run(spark, location)
+    return sales.cart_conversion(done.versions, done.judged, read_table(spark, location, "products"))
+
+
+def demand_forecast_job(spark: SparkSession, location: str) -> DataFrame:
+    return sales.demand_forecast(*read_tables(spark, location, "shop_orders", "order_items", "products"))
+
+
 def audit_provider_payments_job(spark: SparkSession, location: str) -> DataFrame:
     return sales.audit_provider_payments(*read_tables(spark, location, "provider_payments", "shop_orders", "payments"))
 
