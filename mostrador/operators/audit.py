@@ -1,16 +1,16 @@
 """Data-quality report of the stored tables against the shop's declared rules.
 
 Keys, uniqueness, required columns, text lengths and references, as the
-shop's schema declares them, become one violations table.  Every rule is a
-filter, a grouped count or an anti join, so the report scans each table a
-few times and never gathers rows in one place.
+shop's schema declares them, become one violations table.  All rules that a row
+breaks by itself are judged in one pass over its table; repeated keys are
+grouped counts and missing references anti joins.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Required columns per table.
@@ -51,6 +51,13 @@ def _rows(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     )
 
 
+def _broken_rows(df: DataFrame, table: str, rules: list[tuple[Column, str, str]]) -> DataFrame:
+    """One row per rule (condition, name, column) that a row of ``df`` breaks, in a single pass."""
+    found = [F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"))) for condition, rule, column in rules]
+    rows = df.select(F.col("id").cast("string").alias("row_key"), F.explode(F.array_compact(F.array(*found))).alias("broken"))
+    return rows.select(F.lit(table).alias("table_name"), "broken.rule", "broken.column", "row_key")
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, rule, column, row_key) violation.
 
@@ -61,14 +68,13 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         dup = df.groupBy("id").count().filter(F.col("count") > 1)
         parts.append(_rows(dup, name, "pk_duplicate", "id"))
-    for name, cols in NOT_NULL.items():
-        for c in cols:
-            parts.append(_rows(tables[name].filter(F.col(c).isNull()), name, "not_null", c))
+        broken = [(F.col(c).isNull(), "not_null", c) for c in NOT_NULL.get(name, ())]
+        broken += [(F.char_length(c) > limit, "too_long", c) for (table, c), limit in MAX_LENGTH.items() if table == name]
+        if broken:
+            parts.append(_broken_rows(df, name, broken))
     users = tables["shop_users"]
     taken = users.filter(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
     parts.append(_rows(users.join(taken, "email", "left_semi"), "shop_users", "unique_email", "email"))
-    for (name, c), limit in MAX_LENGTH.items():
-        parts.append(_rows(tables[name].filter(F.char_length(c) > limit), name, "too_long", c))
     for (name, c), target in REFERENCES.items():
         ids = tables[target].select(F.col("id").alias(c))
         missing = tables[name].filter(F.col(c).isNotNull()).join(ids, c, "left_anti")

@@ -51,3 +51,27 @@ def test_documents_keep_nulls_and_round_trip(spark, sf_mid):
         assert isinstance(doc["items"], list)
         assert set(doc["payment"]) >= {"id", "status", "amount"}
         assert set(doc["user_info"]) == {"id", "name", "email", "phone"}
+
+
+def test_audit_names_every_rule_a_row_breaks(spark):
+    """Rows made up for the test."""
+    from mostrador.operators.audit import audit_constraints
+
+    make = lambda rows, schema: spark.createDataFrame(rows, schema)
+    tables = {
+        "categories": make([(1, "c" * 101), (2, None)], "id bigint, name string"),
+        "products": make([(1, None, None, 9), (2, "p", 1, None)], "id bigint, name string, price int, category_id bigint"),
+        "shop_users": make([(1, None, "e" * 101, "r" * 21), (2, "n", "e" * 101, None), (2, "n", None, "r")], "id bigint, name string, email string, role string"),
+        "shop_orders": make([(1, 1, "s" * 20)], "id bigint, user_id bigint, status string"),
+        "order_items": make([(1, None, 7, None, 1)], "id bigint, quantity int, order_id bigint, product_id bigint, unit_price int"),
+        "payments": make([(1, None, "m" * 21, "s" * 21, 1)], "id bigint, amount int, method string, status string, order_id bigint"),
+    }
+    assert sorted(tuple(r) for r in audit_constraints(tables).collect()) == sorted([
+        ("categories", "too_long", "name", "1"), ("categories", "not_null", "name", "2"),
+        ("products", "not_null", "name", "1"), ("products", "not_null", "price", "1"), ("products", "fk_missing", "category_id", "1"),
+        ("shop_users", "not_null", "name", "1"), ("shop_users", "too_long", "email", "1"), ("shop_users", "too_long", "role", "1"),
+        ("shop_users", "too_long", "email", "2"), ("shop_users", "not_null", "email", "2"), ("shop_users", "pk_duplicate", "id", "2"),
+        ("shop_users", "unique_email", "email", "1"), ("shop_users", "unique_email", "email", "2"),
+        ("order_items", "not_null", "quantity", "1"), ("order_items", "fk_missing", "order_id", "1"),
+        ("payments", "not_null", "amount", "1"), ("payments", "too_long", "method", "1"), ("payments", "too_long", "status", "1"),
+    ])
