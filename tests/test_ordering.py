@@ -33,3 +33,10 @@ def test_positions_equal_plain_windows(rows):
     got = ordering.position_in_group(rows, "key", F.floor(-F.col("value") / 8), order)
     expected = rows.withColumn("position", ordering.position_within(["key"], order))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_windows_of_running_aggregates_begin_with_their_partition(rows):
+    """Spark adds up a frame that reaches to the end of its partition anew for every row, which a busy key cannot afford."""
+    got = ordering.running(rows, "key", "seq", 10, {"total": ("sum", F.col("value"))}, {"low": ("min", F.col("value"))})
+    plan = got._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
